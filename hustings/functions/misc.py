@@ -49,6 +49,14 @@ def collected_ms(collected_at: Column) -> Column:
     return F.floor(F.unix_micros(collected_at) / F.lit(1000)).cast("bigint")
 
 
+def arrived_late(created_ms: Column, collected_at: Column, limit_ms: int = MS_PER_DAY) -> Column:
+    """True when ``collected_at`` is more than ``limit_ms`` after ``created_ms``.
+
+    Compared in microseconds, so a sub-millisecond excess still counts.
+    """
+    return (F.unix_micros(collected_at) - created_ms * F.lit(1000)) > F.lit(limit_ms * 1000)
+
+
 def fixed6_ratio(num: Column, den: Column) -> Column:
     """``num / den`` written with exactly six decimals, rounded half up.
 

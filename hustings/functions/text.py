@@ -92,15 +92,14 @@ def mentions_any(matchable: Column, terms: Iterable[str]) -> Column:
     """True when the search form ``matchable`` contains any of ``terms``.
 
     ``matchable`` must come from :func:`match_text`; a null text gives false.
+    Normalised terms hold only letters, numbers, ``_`` and single spaces, so
+    they form one regular-expression alternation and the text is scanned once.
     """
-    padded = sorted({p for p in (match_term(t) for t in terms) if p})
-    if not padded:
+    norms = sorted({p.strip() for p in (match_term(t) for t in terms) if p})
+    if not norms:
         return F.lit(False)
-    cond = None
-    for p in padded:
-        hit = matchable.contains(F.lit(p))
-        cond = hit if cond is None else (cond | hit)
-    return F.coalesce(cond, F.lit(False))
+    pattern = " (?:" + "|".join(norms) + ") "
+    return F.coalesce(matchable.rlike(pattern), F.lit(False))
 
 
 def terms_column_mentions(matchable: Column, terms: Column) -> Column:

@@ -70,3 +70,31 @@ def parties_frame(spark: SparkSession, parties: list[Party]) -> DataFrame:
     ])
     return spark.createDataFrame(
         [(p.party, p.party_ord, p.province_label, p.riding_label) for p in parties], schema)
+
+
+# Parties are folded into a bit mask per row so that "any row of the post
+# mentions the party" is a bit_or aggregate (partial, map-side) instead of a
+# set of (id, party) pairs.
+MAX_MASK_PARTIES = 62
+
+
+def party_mask(matchable: Column, parties: list[Party]) -> Column:
+    """``bigint`` with bit ``i`` set when the text mentions the ``i``-th party."""
+    if len(parties) > MAX_MASK_PARTIES:
+        raise ValueError(f"more than {MAX_MASK_PARTIES} parties do not fit a bit mask")
+    mask = F.lit(0).cast("bigint")
+    for i, p in enumerate(parties):
+        mask = mask + F.when(text.mentions_any(matchable, p.terms), F.lit(1 << i)
+                             ).otherwise(F.lit(0)).cast("bigint")
+    return mask
+
+
+def parties_of_mask(mask: Column, parties: list[Party]) -> Column:
+    """``array<struct<party, party_ord>>`` of the parties whose bit is set in ``mask``."""
+    entries = [
+        F.when((mask.bitwiseAND(F.lit(1 << i))) != 0,
+               F.struct(F.lit(p.party).alias("party"), F.lit(p.party_ord).alias("party_ord")))
+        for i, p in enumerate(parties)]
+    if not entries:
+        return F.array().cast("array<struct<party:string,party_ord:int>>")
+    return F.filter(F.array(*entries), lambda e: e.isNotNull())

@@ -55,8 +55,9 @@ def posts_with_parties(posts: DataFrame, parties: list[Party], text_col: str = "
     The party terms are literals, so this is a row-local ``explode`` -- a
     theta join against the parties dimension with no shuffle.
     """
-    matched = matched_parties(text.match_text(F.col(text_col)), parties)
-    return (posts.withColumn("_p", F.explode(matched))
+    matchable = posts.withColumn("_match", text.match_text(F.col(text_col)))
+    matched = matched_parties(F.col("_match"), parties)
+    return (matchable.withColumn("_p", F.explode(matched)).drop("_match")
             .withColumn("party", F.col("_p.party"))
             .withColumn("party_ord", F.col("_p.party_ord"))
             .drop("_p"))

@@ -43,3 +43,32 @@ def latest_per_id(posts: DataFrame, columns: list[str]) -> DataFrame:
     order = F.struct(F.col("collected_at"), F.col("source_file"))
     return (posts.groupBy("id").agg(F.max_by(payload, order).alias("r"))
             .select("id", *[F.col(f"r.{c}").alias(c) for c in wanted]))
+
+
+def latest_with_parties(posts: DataFrame, parties: list, columns: list[str]) -> DataFrame:
+    """One row per post id: ``columns`` of its latest row plus ``party_mask``.
+
+    ``party_mask`` has a bit per party that *any* row of the id mentions.  One
+    aggregation computes both, so the posts are shuffled once, on ``id``.
+    """
+    from hustings.functions import text
+    from hustings.operators.parties import party_mask
+
+    wanted = [c for c in columns if c != "id"]
+    payload = F.struct(*[F.col(c) for c in wanted])
+    order = F.struct(F.col("collected_at"), F.col("source_file"))
+    flagged = (posts.withColumn("_match", text.match_text(F.col("tweet")))
+               .withColumn("_mask", party_mask(F.col("_match"), parties)))
+    return (flagged.groupBy("id")
+            .agg(F.max_by(payload, order).alias("r"), F.bit_or("_mask").alias("party_mask"))
+            .select("id", *[F.col(f"r.{c}").alias(c) for c in wanted], "party_mask"))
+
+
+def explode_parties(df: DataFrame, parties: list) -> DataFrame:
+    """One row per set bit of ``party_mask``, with ``party`` and ``party_ord``."""
+    from hustings.operators.parties import parties_of_mask
+
+    return (df.withColumn("_p", F.explode(parties_of_mask(F.col("party_mask"), parties)))
+            .withColumn("party", F.col("_p.party"))
+            .withColumn("party_ord", F.col("_p.party_ord"))
+            .drop("_p", "party_mask"))
