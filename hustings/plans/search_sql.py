@@ -158,3 +158,48 @@ SELECT *, pos_share - lag(pos_share) OVER (PARTITION BY province, party ORDER BY
   AS pos_shift
 FROM m
 """
+
+INGEST_POSTS_SQL = r"""
+WITH good AS (
+  SELECT DISTINCT ON (source_file, id, collected_at) * FROM posts
+  WHERE tweet IS NOT NULL
+    AND (lat IS NULL) = (lon IS NULL)
+    AND (lat IS NULL OR lat BETWEEN -90 AND 90)
+    AND (lon IS NULL OR lon BETWEEN -180 AND 180)
+    AND regexp_full_match(hashtags, '\[(''[^'']*''(, ''[^'']*'')*)?\]')
+),
+labels AS (
+  SELECT party, '_' || province_label || '.csv' AS suffix,
+         'politicalTweetsRiding' || riding_label AS prefix FROM parties
+),
+matches AS (
+  SELECT g.source_file, l.party,
+         left(g.source_file, length(g.source_file) - length(l.suffix)) AS region,
+         length(l.suffix) AS len
+  FROM (SELECT DISTINCT source_file FROM good) g JOIN labels l
+    ON ends_with(g.source_file, l.suffix) AND length(g.source_file) > length(l.suffix)
+  UNION ALL
+  SELECT g.source_file, l.party,
+         substr(g.source_file, length(l.prefix) + 1, length(g.source_file) - length(l.prefix) - 4),
+         length(l.prefix)
+  FROM (SELECT DISTINCT source_file FROM good) g JOIN labels l
+    ON starts_with(g.source_file, l.prefix) AND ends_with(g.source_file, '.csv')
+       AND length(g.source_file) > length(l.prefix) + 4
+),
+best AS (
+  SELECT source_file, party, region FROM matches
+  QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY len DESC) = 1
+)
+SELECT g.id, g.conversation_id, make_timestamptz(g.created_at * 1000) AS ts,
+       try_cast(g.date AS DATE) AS local_date, g.user_id, g.username, g.tweet,
+       g.replies_count, g.retweets_count, g.likes_count,
+       regexp_extract_all(g.hashtags, '''([^'']*)''', 1) AS hashtags,
+       g.near, g.lat, g.lon, coalesce(b.region, CASE WHEN b.source_file IS NULL THEN g.near END)
+         AS region, b.party, g.source_file, g.collected_at
+FROM good g LEFT JOIN best b ON b.source_file = g.source_file
+"""
+
+UPSERT_POSTS_SQL = """
+SELECT * FROM posts
+QUALIFY row_number() OVER (PARTITION BY source_file, id ORDER BY collected_at DESC) = 1
+"""
