@@ -50,3 +50,12 @@ def vote_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_indicators")
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Path pattern for streaming table ``name``.
+
+    The file-stream source treats a plain path as its base folder, so a table
+    stored as a single file is named through a one-entry glob instead.
+    """
+    return os.path.join(data_dir, "{" + f"{name}.parquet" + "}")
