@@ -41,7 +41,8 @@ def live_region_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "live_region_sentiment")
     J.run_region_sentiment(spark, stream_path(data_dir, "posts"), inp.parties(), inp.lexicon(),
                            out, ckpt)
-    return spark.read.parquet(out).select("day", "province", "party", "n", "pos", "neg", "neut")
+    return J.read_region_sentiment(spark, out).select("day", "province", "party", "n", "pos",
+                                                      "neg", "neut")
 
 
 def live_region_winner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +60,4 @@ def live_party_mentions_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     out, ckpt = _dirs(spark, "live_party_mentions_hourly")
     J.run_party_mentions_hourly(spark, stream_path(data_dir, "posts"), inp.parties(), out, ckpt)
-    return spark.read.parquet(out).select("hour", "party", "n_posts")
+    return J.read_party_mentions_hourly(spark, out).select("hour", "party", "n_posts")

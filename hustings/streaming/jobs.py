@@ -10,11 +10,15 @@ where it stopped, so nothing is lost or counted twice.
 * Ingest writes through the Parquet file sink, whose commit log makes each
   batch's output visible exactly once.
 * Aggregating jobs write through ``foreachBatch`` into a folder named after
-  the batch id (or overwrite a small complete result), so a replayed batch
-  rewrites the same files instead of adding to them.
+  the batch id, so a replayed batch rewrites the same files instead of adding
+  to them; readers sum (or take the latest of) the batch folders.
 * Late data is bounded by event-time watermarks: a post counts only if it
   was stored within a day of being posted, so state older than a day plus a
   margin can be dropped.
+* "Each post once, from its earliest-collected row" is a small stateful
+  operator (``applyInPandasWithState``): per key it emits the earliest row
+  of the first micro-batch that holds the key and remembers the key until its
+  event-time timeout.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hustings import schemas
@@ -60,6 +65,54 @@ def _await(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
 
+def earliest_per_key(stream: DataFrame, keys: list[str], order_col: str, event_col: str,
+                     columns: list[str]) -> DataFrame:
+    """Each key's row with the smallest ``order_col``, emitted once per key.
+
+    Rows of a key may arrive in one micro-batch or spread over several; the
+    stream delivers them in ``order_col`` order, so within a batch the
+    smallest value wins and a key already decided in an earlier batch emits
+    nothing.  The per-key state is a flag that expires by event-time timeout
+    once the watermark on ``event_col`` has passed, so state stays bounded.
+    ``stream`` must carry a watermark on ``event_col`` (a timestamp).
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    out_fields = [stream.schema[c] for c in columns]
+    out_schema = T.StructType(out_fields)
+    state_schema = T.StructType([T.StructField("done", T.BooleanType())])
+    delay_ms = _delay_ms(EVENT_DELAY)
+
+    def decide(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        first = rows.sort_values(order_col, kind="stable").head(1)
+        event = pd.Timestamp(first[event_col].iloc[0])
+        if event.tzinfo is None:
+            event = event.tz_localize("UTC")
+        state.update((True,))
+        state.setTimeoutTimestamp(int(event.timestamp() * 1000) + delay_ms)
+        yield first[columns]
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        decide, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _delay_ms(delay: str) -> int:
+    value, unit = delay.split()
+    return int(value) * {"hour": 3_600_000, "hours": 3_600_000, "minute": 60_000,
+                         "minutes": 60_000}[unit]
+
+
+def _batch_folder(out: str, batch_id: int) -> str:
+    return os.path.join(out, f"batch={batch_id:012d}")
+
+
 def run_ingest(spark: SparkSession, source: str, parties: list[Party], table_path: str,
                quarantine_path: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
@@ -105,24 +158,36 @@ def read_word_count(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _counted_province_posts(stream: DataFrame, cells: DataFrame, lex: Lexicon) -> DataFrame:
-    """Province-file rows, not late, each post once per cell, with label and day."""
+    """Province-file rows, not late, each post once per cell (its earliest-collected
+    row), with ``day, province, party, party_ord, label``."""
     rows = C.cell_rows(stream.select("id", "source_file", "tweet", "created_at",
                                      "collected_at"), cells, broadcast_cells=True)
     on_time = rows.where(~arrived_late(F.col("created_at"), F.col("collected_at"),
                                        LATE_AFTER_MS))
-    once = (on_time.withColumn("ts", F.timestamp_millis(F.col("created_at")))
-            .withWatermark("ts", EVENT_DELAY)
-            .dropDuplicatesWithinWatermark(["region", "party", "id"]))
-    return (S.with_label(once, lex).withColumn("day", utc_day(F.col("created_at")))
-            .withColumnRenamed("region", "province"))
+    labelled = (S.with_label(on_time, lex)
+                .withColumn("ts", F.timestamp_millis(F.col("created_at")))
+                .withColumn("day", utc_day(F.col("created_at")))
+                .withColumnRenamed("region", "province")
+                .withWatermark("ts", EVENT_DELAY))
+    return earliest_per_key(labelled, ["province", "party", "id"], "collected_at", "ts",
+                            ["day", "province", "party", "party_ord", "label", "ts"])
 
 
-def _complete_to(path: str):
+def _write_counts(out: str):
+    """Write one micro-batch's counts under its batch id (a replay overwrites it)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        counts = S.label_counts(batch, ["day", "province", "party", "party_ord"])
+        counts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
     return write
 
 
+def read_region_sentiment(spark: SparkSession, out: str) -> DataFrame:
+    """Daily label counts per province cell, summed over the micro-batches so far."""
+    return (spark.read.parquet(out)
+            .groupBy("day", "province", "party")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "pos", "neg", "neut")]))
+
+
 def run_region_sentiment(spark: SparkSession, source: str, parties: list[Party], lex: Lexicon,
                          out: str, checkpoint: str,
                          provinces: tuple[str, ...] = C.MAP_PROVINCES,
@@ -131,8 +196,7 @@ def run_region_sentiment(spark: SparkSession, source: str, parties: list[Party],
     cells = C.province_cells(spark, provinces, parties)
     posts = _counted_province_posts(post_stream(spark, source, max_files_per_trigger), cells,
                                     lex)
-    counts = S.label_counts(posts, ["day", "province", "party"])
-    q = (counts.writeStream.outputMode("complete").foreachBatch(_complete_to(out))
+    q = (posts.writeStream.outputMode("append").foreachBatch(_write_counts(out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _await(q)
 
@@ -143,22 +207,27 @@ def run_region_winner(spark: SparkSession, source: str, parties: list[Party], le
                       max_files_per_trigger: int | None = None) -> None:
     """Each province's current leader by positive posts.
 
-    Every micro-batch appends the standing it saw to ``out/history`` (one
-    folder per batch id) and replaces ``out/current``.
+    Every micro-batch stores its counts, then the standing over all batches so
+    far: appended to ``out/history`` under the batch id and written to
+    ``out/current``.  The counts are one row per day and cell, so the
+    standing is a small aggregate whatever the post volume.
     """
     cells = C.province_cells(spark, provinces, parties)
     posts = _counted_province_posts(post_stream(spark, source, max_files_per_trigger), cells,
                                     lex)
-    totals = posts.groupBy("province", "party", "party_ord").agg(
-        F.count_if(F.col("label") == "pos").alias("pos"))
+    counts_dir = os.path.join(out, "counts")
+    write_counts = _write_counts(counts_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        leaders = S.positive_leader(batch, "province").select("province", "party", "pos")
+        write_counts(batch, batch_id)
+        totals = (batch.sparkSession.read.parquet(counts_dir)
+                  .groupBy("province", "party", "party_ord").agg(F.sum("pos").alias("pos")))
+        leaders = S.positive_leader(totals, "province").select("province", "party", "pos")
         leaders.write.mode("overwrite").parquet(
             os.path.join(out, "history", f"batch={batch_id:012d}"))
         leaders.write.mode("overwrite").parquet(os.path.join(out, "current"))
 
-    q = (totals.writeStream.outputMode("complete").foreachBatch(write)
+    q = (posts.writeStream.outputMode("append").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _await(q)
 
@@ -166,19 +235,33 @@ def run_region_winner(spark: SparkSession, source: str, parties: list[Party], le
 def run_party_mentions_hourly(spark: SparkSession, source: str, parties: list[Party],
                               out: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> None:
-    """Distinct posts per UTC hour and party they mention, as posts arrive."""
+    """Distinct posts per UTC hour and party they mention, as posts arrive.
+
+    A post's parties come from its earliest-collected on-time row.
+    """
     stream = post_stream(spark, source, max_files_per_trigger).select(
         "id", "tweet", "created_at", "collected_at")
-    on_time = stream.where(~arrived_late(F.col("created_at"), F.col("collected_at"),
-                                         LATE_AFTER_MS))
-    once = (on_time.withColumn("ts", F.timestamp_millis(F.col("created_at")))
-            .withWatermark("ts", EVENT_DELAY)
-            .dropDuplicatesWithinWatermark(["id"]))
-    tagged = (once.withColumn("_match", text.match_text(F.col("tweet")))
-              .withColumn("_p", F.explode(matched_parties(F.col("_match"), parties)))
-              .select(utc_hour(F.col("created_at")).alias("hour"),
-                      F.col("_p.party").alias("party")))
-    counts = tagged.groupBy("hour", "party").agg(F.count(F.lit(1)).alias("n_posts"))
-    q = (counts.writeStream.outputMode("complete").foreachBatch(_complete_to(out))
+    on_time = (stream.where(~arrived_late(F.col("created_at"), F.col("collected_at"),
+                                          LATE_AFTER_MS))
+               .withColumn("ts", F.timestamp_millis(F.col("created_at")))
+               .withWatermark("ts", EVENT_DELAY))
+    first = earliest_per_key(on_time, ["id"], "collected_at", "ts",
+                             ["id", "tweet", "created_at", "ts"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = (batch.withColumn("_match", text.match_text(F.col("tweet")))
+                  .withColumn("_p", F.explode(matched_parties(F.col("_match"), parties)))
+                  .select(utc_hour(F.col("created_at")).alias("hour"),
+                          F.col("_p.party").alias("party")))
+        counts = tagged.groupBy("hour", "party").agg(F.count(F.lit(1)).alias("n_posts"))
+        counts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+
+    q = (first.writeStream.outputMode("append").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _await(q)
+
+
+def read_party_mentions_hourly(spark: SparkSession, out: str) -> DataFrame:
+    """Distinct posts per hour and party, summed over the micro-batches so far."""
+    return (spark.read.parquet(out).groupBy("hour", "party")
+            .agg(F.sum("n_posts").alias("n_posts")))
