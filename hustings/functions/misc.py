@@ -73,8 +73,13 @@ def fixed6_ratio(num: Column, den: Column) -> Column:
 
 
 def fixed6(x: Column) -> Column:
-    """A double written with six decimals, rounded half up on its decimal form."""
-    return F.format_string("%.6f", F.round(x, 6))
+    """A double written with six decimals, rounded half up.
+
+    The value is first fixed to ten decimals, which absorbs last-bit
+    differences (a mean summed in another order), so ``43.4714525`` always
+    gives ``43.471453``.
+    """
+    return F.round(x.cast("decimal(38,10)"), 6).cast("decimal(38,6)").cast("string")
 
 
 # Map colour scale: code 0 is red, code 2 is blue; a region without a winner

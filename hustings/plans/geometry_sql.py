@@ -49,7 +49,8 @@ kept AS (
   WHERE riding < coalesce((SELECT min(riding) FROM circ WHERE radius_km > 150), chr(1114111))
 )
 SELECT p.party, k.riding, k.lat, k.lon, k.radius_km,
-       printf('%.6f,%.6f,%.6fkm', round(k.lat, 6), round(k.lon, 6), round(k.radius_km, 6)) AS geo,
+       printf('%.6f,%.6f,%.6fkm', round(k.lat::DECIMAL(38, 10), 6),
+              round(k.lon::DECIMAL(38, 10), 6), round(k.radius_km::DECIMAL(38, 10), 6)) AS geo,
        '2015-10-21 00:00:00' AS since, '2019-10-21 00:00:00' AS until,
        'politicalTweetsRiding' || p.riding_label || k.riding || '.csv' AS output_name
 FROM kept k CROSS JOIN parties p WHERE p.party IN ('Liberal', 'Conservative')

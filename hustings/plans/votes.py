@@ -52,9 +52,14 @@ def winner_vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _guarded_corr(x: str, y: str, min_n: int) -> list[Column]:
+    """Row count and Pearson correlation; null below ``min_n`` rows or with no variance.
+
+    Written as covariance over the product of deviations with a null-safe
+    divide, because ``corr`` raises on a zero variance under ANSI mode.
+    """
     n = F.count(F.lit(1))
-    corr = F.when((n >= min_n) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.corr(x, y))
-    return [n, corr]
+    corr = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return [n, F.when((n >= min_n) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0), corr)]
 
 
 def sentiment_vote_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
