@@ -9,7 +9,7 @@ per group, so one huge group never lands whole in a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions import text
@@ -22,10 +22,19 @@ def tokens(posts: DataFrame, keys: list[str], text_col: str = "tweet") -> DataFr
 
 
 def word_counts(posts: DataFrame, keys: list[str] | None = None,
-                text_col: str = "tweet") -> DataFrame:
-    """``keys..., word, n``: occurrences of each word, every row counted."""
+                text_col: str = "tweet", only: Column | None = None) -> DataFrame:
+    """``keys..., word, n``: occurrences of each word, every row counted.
+
+    ``only`` restricts the count to rows where it holds.  It is applied inside
+    the ``explode`` rather than as a filter, so a condition on a derived
+    column (such as a sentiment label) is not pushed below the projection
+    that computes it, where Catalyst would inline and repeat its expression.
+    """
     keys = keys or []
-    words = posts.select(*keys, F.explode(text.word_tokens(F.col(text_col))).alias("word"))
+    tokens = text.word_tokens(F.col(text_col))
+    if only is not None:
+        tokens = F.when(only, tokens)
+    words = posts.select(*keys, F.explode(tokens).alias("word"))
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 

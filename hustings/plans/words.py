@@ -78,8 +78,8 @@ def top_positive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         F.broadcast(leaders.withColumnRenamed("province", "region")), ["region", "party"],
         "left_semi")
     rows = C.cell_rows(inp.posts().select("source_file", "tweet"), cells, broadcast_cells=True)
-    positive = S.with_label(rows, inp.lexicon()).where(F.col("label") == "pos")
-    wc = W.word_counts(positive, ["region", "party"])
+    labelled = S.with_label(rows, inp.lexicon())
+    wc = W.word_counts(labelled, ["region", "party"], only=F.col("label") == "pos")
     return (W.top_k(wc, ["region", "party"], k)
             .select(F.col("region").alias("province"), "party", "rank", "word", "n"))
 
