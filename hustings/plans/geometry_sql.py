@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the geometry jobs, written as brute force."""
 
+from hustings.plans.sentiment_sql import _LABELLED
+
 
 def _hav(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return (f"(2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin(radians({lat2} - {lat1}) / 2), 2)"
@@ -100,3 +102,62 @@ VALIDATE_RIDING_POINTS_SQL = """
 SELECT DISTINCT * FROM riding_points
 WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
 """
+
+
+def _match(x: str) -> str:
+    return f"(' ' || trim(regexp_replace(lower({x}), '[^\\p{{L}}\\p{{N}}_]+', ' ', 'g')) || ' ')"
+
+
+RIDING_POST_COLLECTION_SQL = "WITH" + _CIRCLES + f""",
+kept AS (
+  SELECT * FROM circ
+  WHERE riding < coalesce((SELECT min(riding) FROM circ WHERE radius_km > 150), chr(1114111))
+),
+terms AS (
+  SELECT party, {_match('term')} AS mterm
+  FROM (SELECT party, unnest(terms) AS term FROM parties
+        WHERE party IN ('Liberal', 'Conservative'))
+  WHERE trim({_match('term')}) <> ''
+),
+hits AS (
+  SELECT t.party, k.riding, p.id, make_timestamptz(p.created_at * 1000) AS ts, p.user_id,
+         p.tweet, p.lat, p.lon, {_hav('p.lat', 'p.lon', 'k.lat', 'k.lon')} AS dist_km,
+         p.collected_at, p.source_file
+  FROM posts p
+  CROSS JOIN kept k
+  JOIN (SELECT DISTINCT party, mterm FROM terms) t ON contains({_match('p.tweet')}, t.mterm)
+  WHERE p.lat BETWEEN -90 AND 90 AND p.lon BETWEEN -180 AND 180 AND p.tweet IS NOT NULL
+    AND p.created_at >= epoch_ms(TIMESTAMP '2015-10-21 00:00:00')
+    AND p.created_at < epoch_ms(TIMESTAMP '2019-10-21 00:00:00')
+    AND {_hav('p.lat', 'p.lon', 'k.lat', 'k.lon')} <= k.radius_km
+)
+SELECT DISTINCT ON (party, riding, id) party, riding, id, ts, user_id, tweet, lat, lon, dist_km
+FROM hits ORDER BY party, riding, id, collected_at DESC, source_file DESC
+"""
+
+RIDING_SENTIMENT_BY_LOCATION_SQL = "WITH" + _LABELLED.replace(
+    "src AS (SELECT row_number() OVER () AS rid, * FROM posts)",
+    """src AS (
+  SELECT row_number() OVER () AS rid, * FROM posts
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file DESC) = 1
+)""") + "," + _CIRCLES + f""",
+tterms AS (
+  SELECT party, {_match('term')} AS mterm
+  FROM (SELECT party, unnest(terms) AS term FROM parties)
+  WHERE trim({_match('term')}) <> ''
+),
+tags AS (
+  SELECT DISTINCT p.id, t.party
+  FROM posts p JOIN tterms t ON contains({_match('p.tweet')}, t.mterm)
+  WHERE p.tweet IS NOT NULL
+),
+inside AS (
+  SELECT c.riding, l.id, l.label FROM labelled l CROSS JOIN capped c
+  WHERE l.lat BETWEEN -90 AND 90 AND l.lon BETWEEN -180 AND 180
+    AND {_hav('l.lat', 'l.lon', 'c.lat', 'c.lon')} <= c.radius_km
+)
+SELECT i.riding, t.party, count(*) AS n, count(*) FILTER (WHERE label = 'pos') AS pos,
+       count(*) FILTER (WHERE label = 'neg') AS neg, count(*) FILTER (WHERE label = 'neut') AS neut
+FROM inside i JOIN tags t ON t.id = i.id
+GROUP BY ALL
+"""
