@@ -67,3 +67,26 @@ def tag_parties(posts: DataFrame, parties: list[Party], text_col: str = "tweet")
     """``id, party``: each post id with every party any of its rows mentions."""
     return (posts_with_parties(posts.select("id", text_col), parties, text_col)
             .select("id", "party").distinct())
+
+
+def match_tokens(text_col: str = "tweet"):
+    """Search-form tokens of a text column: lower-case word runs."""
+    norm = F.trim(F.regexp_replace(F.lower(F.col(text_col)), text.WORD_SEPARATOR_PATTERN, " "))
+    return F.filter(F.split(norm, " "), lambda t: t != F.lit(""))
+
+
+def mention_pairs(posts: DataFrame, dictionary: DataFrame, max_words: int,
+                  id_col: str = "id", text_col: str = "tweet") -> DataFrame:
+    """``id, key`` for every dictionary phrase a post mentions, by the search rule.
+
+    ``dictionary(key, phrase)`` holds phrases in search form (lower-case words
+    joined by single spaces).  Each post is cut into its word runs of 1 to
+    ``max_words`` words and equi-joined with the phrases, so a dictionary of
+    any size is matched without comparing every post with every phrase; AQE
+    broadcasts the dictionary when its measured size is small.
+    """
+    toks = posts.select(id_col, match_tokens(text_col).alias("_t"))
+    grams = F.array_distinct(F.flatten(F.array(*[text.ngrams(F.col("_t"), n)
+                                                  for n in range(1, max_words + 1)])))
+    exploded = toks.select(id_col, F.explode(grams).alias("phrase"))
+    return exploded.join(dictionary, "phrase").select(id_col, "key").distinct()

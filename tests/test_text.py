@@ -87,3 +87,24 @@ def test_split_merge_equals_word_count(spark):
         lines = part if lines is None else lines.unionByName(part)
     merged = {r.key: r.n for r in W.merge_count_lines(lines).collect()}
     assert merged == whole
+
+
+def test_mention_pairs_equal_search_rule(spark):
+    from hustings.operators.search import mention_pairs
+
+    # Invented posts and names for the test.
+    posts = spark.createDataFrame(
+        [(1, "Kiran  Ashdown! spoke"), (2, "kiranashdown rally"), (3, "Ashdown alone"),
+         (4, None), (5, "#Ravelle and Dunmore"), (6, "ravelleism")], "id long, tweet string")
+    names = [("kiranashdown", "kiran ashdown"), ("kiranashdown", "kiranashdown"),
+             ("ravelle", "ravelle"), ("dunmore", "dunmore")]
+    dictionary = spark.createDataFrame(names, "key string, phrase string")
+    got = {(r.id, r.key) for r in mention_pairs(posts, dictionary, 2).collect()}
+    want = set()
+    for pid, t in posts.collect():
+        for key, phrase in names:
+            df = spark.createDataFrame([(t,)], "t string")
+            if df.select(text.mentions_any(text.match_text(F.col("t")), [phrase])).first()[0]:
+                want.add((pid, key))
+    assert got == want
+    assert got == {(1, "kiranashdown"), (2, "kiranashdown"), (5, "ravelle"), (5, "dunmore")}
