@@ -15,10 +15,10 @@ where it stopped, so nothing is lost or counted twice.
 * Late data is bounded by event-time watermarks: a post counts only if it
   was stored within a day of being posted, so state older than a day plus a
   margin can be dropped.
-* "Each post once, from its earliest-collected row" is a small stateful
-  operator (``applyInPandasWithState``): per key it emits the earliest row
-  of the first micro-batch that holds the key and remembers the key until its
-  event-time timeout.
+* "Each post once, from its earliest-collected row" is a stateful
+  aggregation (``min_by`` over the storage time, in update mode); a key
+  counts in the micro-batch that first sees it, and its state is dropped by
+  the watermark.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from hustings.functions.misc import arrived_late, utc_day, utc_hour
 from hustings.functions.sentiment import Lexicon
 from hustings.operators import ingest as I
 from hustings.operators import sentiment as S
-from hustings.operators.parties import Party, matched_parties
+from hustings.operators.parties import Party, parties_of_mask, party_mask
 from hustings.sources import collections as C
 
 # A post stored more than this long after it was posted is late and ignored.
@@ -65,48 +65,25 @@ def _await(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
 
-def earliest_per_key(stream: DataFrame, keys: list[str], order_col: str, event_col: str,
-                     columns: list[str]) -> DataFrame:
-    """Each key's row with the smallest ``order_col``, emitted once per key.
+def first_rows(stream: DataFrame, keys: list[str], order_col: str, event_col: str,
+               window: str, values: dict[str, F.Column]) -> DataFrame:
+    """Per key, ``values`` taken from its row with the smallest ``order_col``.
 
-    Rows of a key may arrive in one micro-batch or spread over several; the
-    stream delivers them in ``order_col`` order, so within a batch the
-    smallest value wins and a key already decided in an earlier batch emits
-    nothing.  The per-key state is a flag that expires by event-time timeout
-    once the watermark on ``event_col`` has passed, so state stays bounded.
-    ``stream`` must carry a watermark on ``event_col`` (a timestamp).
+    A stateful streaming aggregation in update mode: ``min_by`` picks the
+    earliest row exactly, also when several rows of a key share a
+    micro-batch.  Each row is stamped with the micro-batch time
+    (``current_timestamp()``, which a replayed batch keeps), so an emitted
+    key is new in a batch exactly when its first and last arrival are that
+    batch (``_new``).  Keys are grouped with their event-time ``window`` of
+    ``event_col``, so the watermark drops their state once it has passed.
     """
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    out_fields = [stream.schema[c] for c in columns]
-    out_schema = T.StructType(out_fields)
-    state_schema = T.StructType([T.StructField("done", T.BooleanType())])
-    delay_ms = _delay_ms(EVENT_DELAY)
-
-    def decide(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(order_col, kind="stable").head(1)
-        event = pd.Timestamp(first[event_col].iloc[0])
-        if event.tzinfo is None:
-            event = event.tz_localize("UTC")
-        state.update((True,))
-        state.setTimeoutTimestamp(int(event.timestamp() * 1000) + delay_ms)
-        yield first[columns]
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        decide, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _delay_ms(delay: str) -> int:
-    value, unit = delay.split()
-    return int(value) * {"hour": 3_600_000, "hours": 3_600_000, "minute": 60_000,
-                         "minutes": 60_000}[unit]
+    stamped = (stream.withColumn("_arrival", F.current_timestamp())
+               .withWatermark(event_col, EVENT_DELAY))
+    aggs = [F.min_by(col, F.col(order_col)).alias(name) for name, col in values.items()]
+    grouped = stamped.groupBy(F.window(event_col, window).alias("_window"), *keys).agg(
+        *aggs, F.min("_arrival").alias("_first"), F.max("_arrival").alias("_last"))
+    return grouped.withColumn("_new", F.col("_first") == F.col("_last")).drop(
+        "_window", "_first", "_last")
 
 
 def _batch_folder(out: str, batch_id: int) -> str:
@@ -158,8 +135,8 @@ def read_word_count(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _counted_province_posts(stream: DataFrame, cells: DataFrame, lex: Lexicon) -> DataFrame:
-    """Province-file rows, not late, each post once per cell (its earliest-collected
-    row), with ``day, province, party, party_ord, label``."""
+    """Province-file rows, not late, each post once per cell with the label of its
+    earliest-collected row: ``province, party, party_ord, id, day, label, _new``."""
     rows = C.cell_rows(stream.select("id", "source_file", "tweet", "created_at",
                                      "collected_at"), cells, broadcast_cells=True)
     on_time = rows.where(~arrived_late(F.col("created_at"), F.col("collected_at"),
@@ -167,16 +144,16 @@ def _counted_province_posts(stream: DataFrame, cells: DataFrame, lex: Lexicon) -
     labelled = (S.with_label(on_time, lex)
                 .withColumn("ts", F.timestamp_millis(F.col("created_at")))
                 .withColumn("day", utc_day(F.col("created_at")))
-                .withColumnRenamed("region", "province")
-                .withWatermark("ts", EVENT_DELAY))
-    return earliest_per_key(labelled, ["province", "party", "id"], "collected_at", "ts",
-                            ["day", "province", "party", "party_ord", "label", "ts"])
+                .withColumnRenamed("region", "province"))
+    return first_rows(labelled, ["province", "party", "party_ord", "id", "day"],
+                      "collected_at", "ts", "1 day", {"label": F.col("label")})
 
 
 def _write_counts(out: str):
     """Write one micro-batch's counts under its batch id (a replay overwrites it)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = S.label_counts(batch, ["day", "province", "party", "party_ord"])
+        counts = S.label_counts(batch.where(F.col("_new")), ["day", "province", "party",
+                                                             "party_ord"])
         counts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
     return write
 
@@ -196,7 +173,7 @@ def run_region_sentiment(spark: SparkSession, source: str, parties: list[Party],
     cells = C.province_cells(spark, provinces, parties)
     posts = _counted_province_posts(post_stream(spark, source, max_files_per_trigger), cells,
                                     lex)
-    q = (posts.writeStream.outputMode("append").foreachBatch(_write_counts(out))
+    q = (posts.writeStream.outputMode("update").foreachBatch(_write_counts(out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _await(q)
 
@@ -227,7 +204,7 @@ def run_region_winner(spark: SparkSession, source: str, parties: list[Party], le
             os.path.join(out, "history", f"batch={batch_id:012d}"))
         leaders.write.mode("overwrite").parquet(os.path.join(out, "current"))
 
-    q = (posts.writeStream.outputMode("append").foreachBatch(write)
+    q = (posts.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _await(q)
 
@@ -244,19 +221,20 @@ def run_party_mentions_hourly(spark: SparkSession, source: str, parties: list[Pa
     on_time = (stream.where(~arrived_late(F.col("created_at"), F.col("collected_at"),
                                           LATE_AFTER_MS))
                .withColumn("ts", F.timestamp_millis(F.col("created_at")))
-               .withWatermark("ts", EVENT_DELAY))
-    first = earliest_per_key(on_time, ["id"], "collected_at", "ts",
-                             ["id", "tweet", "created_at", "ts"])
+               .withColumn("_match", text.match_text(F.col("tweet")))
+               .withColumn("party_mask", party_mask(F.col("_match"), parties))
+               .withColumn("hour", utc_hour(F.col("created_at"))))
+    first = first_rows(on_time, ["id", "hour"], "collected_at", "ts", "1 hour",
+                       {"party_mask": F.col("party_mask")})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = (batch.withColumn("_match", text.match_text(F.col("tweet")))
-                  .withColumn("_p", F.explode(matched_parties(F.col("_match"), parties)))
-                  .select(utc_hour(F.col("created_at")).alias("hour"),
-                          F.col("_p.party").alias("party")))
+        tagged = (batch.where(F.col("_new"))
+                  .withColumn("_p", F.explode(parties_of_mask(F.col("party_mask"), parties)))
+                  .select("hour", F.col("_p.party").alias("party")))
         counts = tagged.groupBy("hour", "party").agg(F.count(F.lit(1)).alias("n_posts"))
         counts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
-    q = (first.writeStream.outputMode("append").foreachBatch(write)
+    q = (first.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _await(q)
 
