@@ -14,9 +14,10 @@ Rules (a lexicon method with intensifiers and negation, after Taboada et al.,
 6. ``polarity = sum(hit values) / (1,000,000 * hits)``, or 0 without hits.
 
 Integer sums keep the exact-zero test of :func:`label` independent of
-partitioning.  The lexicon is a small dimension table: it is read once (under
-a size bound) and becomes three literal maps, so scoring needs no explode, no
-join and no shuffle -- each post is scored where it sits.
+partitioning.  A lexicon is a small dimension table: read once under a size
+bound, it becomes three literal maps, so scoring needs no explode, no join and
+no shuffle -- each post is scored where it sits.  A lexicon over the bound is
+scored through joins instead (``hustings.operators.sentiment``).
 """
 
 from __future__ import annotations
@@ -31,32 +32,39 @@ NO_CHANGE_PCT = 100
 HIT_LIMIT = 1_000_000
 HIT_SCALE = 1_000_000
 
-# Largest lexicon turned into literal maps.  Real sentiment lexicons hold tens
-# of thousands of entries; beyond this bound scoring would bloat every task's
-# plan, so :func:`read_lexicon` refuses it.
-MAX_LEXICON_ENTRIES = 200_000
+# Largest lexicon turned into literal maps.  A map lookup scans its keys, so a
+# lexicon beyond this bound is scored by joins instead (see
+# :func:`hustings.operators.sentiment.with_polarity`).
+MAX_LITERAL_ENTRIES = 5_000
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lexicon entries split by kind: word -> integer score."""
+    """Lexicon entries split by kind: word -> integer score.
+
+    ``frame`` is the lexicon table itself; the dictionaries are empty and
+    ``literal`` is false when the table is too large to inline.
+    """
 
     polarity: dict[str, int]
     intensifier: dict[str, int]
     negator: dict[str, int]
+    frame: DataFrame | None = None
+    literal: bool = True
 
 
-def read_lexicon(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> Lexicon:
-    """Fetch a lexicon table ``(word, score, kind)`` after checking its size."""
-    rows = lexicon.select("word", "score", "kind").limit(max_entries + 1).collect()
+def read_lexicon(lexicon: DataFrame, max_entries: int = MAX_LITERAL_ENTRIES) -> Lexicon:
+    """Fetch a lexicon table ``(word, score, kind)`` when it is small enough to inline."""
+    table = lexicon.select("word", "score", "kind")
+    rows = table.limit(max_entries + 1).collect()
     if len(rows) > max_entries:
-        raise ValueError(f"lexicon holds more than {max_entries} entries")
+        return Lexicon({}, {}, {}, frame=table, literal=False)
     kinds: dict[str, dict[str, int]] = {"polarity": {}, "intensifier": {}, "negator": {}}
     for r in rows:
         if r.word is None or r.score is None or r.kind not in kinds:
             continue
         kinds[r.kind][r.word] = int(r.score)
-    return Lexicon(kinds["polarity"], kinds["intensifier"], kinds["negator"])
+    return Lexicon(kinds["polarity"], kinds["intensifier"], kinds["negator"], frame=table)
 
 
 def _literal_map(entries: dict[str, int]) -> Column:

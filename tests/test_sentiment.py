@@ -77,3 +77,18 @@ def test_report_lines_wording(spark):
     assert lines["pos"] == "positive tweets for NDP Ontario is 3 for 4 tweets = 0.750000"
     assert lines["neg"] == "negative tweets NDP Ontario is 1 for 4 tweets = 0.250000"
     assert lines["neut"] == "Neutral tweets NDP Ontario is 0 for 4 tweets = 0.000000"
+
+
+def test_joined_lexicon_path_equals_literal_path(spark, small_dir):
+    from hustings.functions.sentiment import read_lexicon
+    from hustings.sources import tables
+
+    posts = tables.posts(spark, small_dir).select("id", "source_file", "collected_at", "tweet")
+    lex = read_lexicon(tables.lexicon(spark, small_dir))
+    assert lex.literal
+    big = read_lexicon(tables.lexicon(spark, small_dir), max_entries=3)
+    assert not big.literal
+    cols = ["id", "source_file", "collected_at", "polarity", "label"]
+    a = sorted(S.with_polarity(posts, lex).select(*cols).collect())
+    b = sorted(S.with_polarity(posts, big).select(*cols).collect())
+    assert a == b
