@@ -93,17 +93,27 @@ def upsert(spark: SparkSession, master_path: str, batch: DataFrame) -> DataFrame
 
 
 def upsert_posts(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
-    """Merge the post table as ``n_batches`` batches (by collection day), out of order.
+    """Merge the post table as ``n_batches`` batches of collection time, out of order.
 
-    The batches are applied newest first and the first one is applied twice,
+    The batches are contiguous ranges of ``collected_at`` cut at approximate
+    quantiles; they are applied newest first and the newest is applied twice,
     so the result also shows that order and replays do not matter.
     """
     posts = Inputs(spark, data_dir).posts()
-    day = F.floor(F.unix_micros(F.col("collected_at")) / F.lit(86_400_000_000))
-    bucket = F.pmod(day, F.lit(n_batches))
+    micros = F.unix_micros(F.col("collected_at"))
+    probs = [i / n_batches for i in range(1, n_batches)]
+    cuts = posts.select(micros.alias("_us")).approxQuantile("_us", probs, 0.001)
+    edges = [None, *sorted(set(int(c) for c in cuts)), None]
+    batches = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (micros >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (micros < F.lit(hi))
+        batches.append(posts.where(cond))
     master = os.path.join(new_output_dir(spark, "upsert_posts"), "master")
-    order = list(range(n_batches - 1, -1, -1)) + [n_batches - 1]
     result = None
-    for b in order:
-        result = upsert(spark, master, posts.where(bucket == b))
+    for batch in [*reversed(batches), batches[-1]]:
+        result = upsert(spark, master, batch)
     return result
