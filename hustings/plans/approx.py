@@ -3,11 +3,9 @@
 * Distinct users: HyperLogLog++ (``approx_count_distinct``), one mergeable
   sketch per group.
 * Likes quantiles: Greenwald-Khanna (``percentile_approx``), mergeable.
-* Frequent words: Misra-Gries summaries (Agarwal et al., "Mergeable
-  Summaries", PODS 2012).  Each partition keeps at most ``k`` counters and the
-  summaries merge by summing; every estimate undercounts by at most
-  ``T / (k + 1)``, where ``T`` is the token total.  Only
-  ``k`` rows per partition are shuffled, never the whole vocabulary.
+* Frequent words: ``approx_top_k``, a mergeable frequent-items sketch
+  (Misra-Gries family); each task keeps a bounded sketch and only sketches
+  are shuffled, never the whole vocabulary.
 * Samples: Bernoulli row sampling, and bottom-k sampling on a seeded hash per
   file (each file's rows with the ``k`` smallest keys form a uniform sample
   without replacement); Spark runs ``row_number() <= k`` as a partial top-k.
@@ -15,9 +13,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +26,8 @@ from hustings.sources import collections as C
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Counters per Misra-Gries summary; the undercount bound is T / (k + 1).
-HEAVY_HITTER_COUNTERS = 2_000
+# Items tracked by the frequent-items sketch.
+TRACKED_ITEMS = 10_000
 TOP_WORDS = 100
 SAMPLE_PER_FILE = 100
 SAMPLE_SEED = 4415
@@ -46,44 +41,25 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users_est")))
 
 
-def _misra_gries(words: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Reduce one partition's words to at most ``k`` counters."""
-    counts: pd.Series | None = None
-    for batch in words:
-        vc = batch["word"].value_counts()
-        counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if len(counts) > 4 * k:
-            counts = _cut(counts, k)
-    if counts is not None and len(counts):
-        counts = _cut(counts, k)
-        yield pd.DataFrame({"word": counts.index.astype(object),
-                            "n": counts.to_numpy().astype("int64")})
-
-
-def _cut(counts: pd.Series, k: int) -> pd.Series:
-    """Subtract the (k+1)-th largest count from all counters and keep the positive ones."""
-    if len(counts) <= k:
-        return counts
-    kth = counts.nlargest(k + 1).iloc[-1]
-    cut = counts - kth
-    return cut[cut > 0]
-
-
-def frequent_words(posts: DataFrame, k: int = HEAVY_HITTER_COUNTERS,
+def frequent_words(posts: DataFrame, top: int = TOP_WORDS, tracked: int = TRACKED_ITEMS,
                    text_col: str = "tweet") -> DataFrame:
-    """``word, n_est``: a merged Misra-Gries summary of the word tokens of ``posts``."""
+    """``word, n_est``: the ``top`` most frequent word tokens by a frequent-items sketch.
+
+    ``approx_top_k`` keeps a mergeable sketch of at most ``tracked`` items per
+    task and merges the sketches, so only sketches cross the shuffle; its
+    count error is a small fraction (about 3.5 / ``tracked``) of the token total.
+    """
     words = posts.select(F.explode(text.word_tokens(F.col(text_col))).alias("word"))
-    partial = words.mapInPandas(lambda it: _misra_gries(it, k), "word string, n long")
-    # Summing the partition summaries keeps the bound: each one undercounts a
-    # word by at most T_p / (k + 1), and the T_p add up to T.
-    return partial.groupBy("word").agg(F.sum("n").alias("n_est"))
+    sketch = words.agg(F.call_function("approx_top_k", F.col("word"), F.lit(top),
+                                       F.lit(tracked)).alias("_top"))
+    return sketch.select(F.inline("_top")).select(
+        F.col("item").alias("word"), F.col("count").cast("bigint").alias("n_est"))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, top: int = TOP_WORDS) -> DataFrame:
-    """The ``top`` most frequent words with counts that undercount by at most ``T / (k + 1)``."""
+    """The ``top`` most frequent words with counts within a small fraction of the token total."""
     posts = Inputs(spark, data_dir).posts().select("tweet")
-    est = frequent_words(posts)
-    return est.orderBy(F.col("n_est").desc(), F.col("word")).limit(top)
+    return frequent_words(posts, top)
 
 
 def approx_likes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

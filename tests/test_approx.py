@@ -44,15 +44,11 @@ def test_top_words_bounds(spark, mid_dir):
             assert w in got
 
 
-def test_frequent_words_undercount_bound_with_tiny_summaries(spark):
-    # With 3 counters per partition the undercount is at most T / 4.
+def test_frequent_words_exact_on_small_input(spark):
     rows = [("a a a a b b c",), ("a d e f g",), ("a a b h i",), ("j k a",)]
     posts = spark.createDataFrame(rows, "tweet string").repartition(2)
-    est = {r.word: r.n_est for r in approx.frequent_words(posts, k=3).collect()}
-    exact = {r.word: r.n for r in W.word_counts(posts).collect()}
-    total = sum(exact.values())
-    for w, n in exact.items():
-        assert n - total / 4 <= est.get(w, 0) <= n
+    got = {r.word: r.n_est for r in approx.frequent_words(posts, top=2).collect()}
+    assert got == {"a": 8, "b": 3}
 
 
 def test_likes_quantiles_rank_error(spark, mid_dir):
