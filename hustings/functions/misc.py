@@ -44,11 +44,6 @@ def utc_hour(ms: Column) -> Column:
     return F.timestamp_millis(F.floor(ms / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR))
 
 
-def collected_ms(collected_at: Column) -> Column:
-    """Epoch milliseconds of a timestamp column (truncating sub-milliseconds)."""
-    return F.floor(F.unix_micros(collected_at) / F.lit(1000)).cast("bigint")
-
-
 def arrived_late(created_ms: Column, collected_at: Column, limit_ms: int = MS_PER_DAY) -> Column:
     """True when ``collected_at`` is more than ``limit_ms`` after ``created_ms``.
 

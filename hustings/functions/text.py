@@ -100,11 +100,3 @@ def mentions_any(matchable: Column, terms: Iterable[str]) -> Column:
         return F.lit(False)
     pattern = " (?:" + "|".join(norms) + ") "
     return F.coalesce(matchable.rlike(pattern), F.lit(False))
-
-
-def terms_column_mentions(matchable: Column, terms: Column) -> Column:
-    """Like :func:`mentions_any` for an ``array<string>`` column of terms."""
-    padded = F.transform(terms, lambda t: match_text(t))
-    return F.coalesce(
-        F.exists(padded, lambda p: (p != F.lit("  ")) & matchable.contains(p)),
-        F.lit(False))

@@ -60,14 +60,6 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "source_file", "collected_at", "polarity", "label"))
 
 
-def _write_report_lines(spark: SparkSession, counts: DataFrame, region: str, label_col: str,
-                        job: str) -> str:
-    out = new_output_dir(spark, job)
-    lines = S.report_lines(counts, region, label_col)
-    sinks.write_text_lines(lines.select("line"), os.path.join(out, "report"))
-    return out
-
-
 def _materialise(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet below ``folder`` and read it back (cuts lineage)."""
     path = os.path.join(folder, "table")

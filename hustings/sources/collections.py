@@ -48,10 +48,6 @@ def province_file(province: str, label: str) -> str:
     return f"{province}_{label}.csv"
 
 
-def riding_file(label: str, riding: str) -> str:
-    return f"{RIDING_FILE_PREFIX}{label}{riding}.csv"
-
-
 def province_cells(spark: SparkSession, provinces: tuple[str, ...] | list[str],
                    parties: list[Party]) -> DataFrame:
     """Cell table for provinces x parties: fixed size, built on the driver."""
