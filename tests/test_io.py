@@ -91,3 +91,26 @@ def test_upsert_keeps_latest_whatever_the_order(spark, scratch):
             result = ingest.upsert(spark, master, batch)
         got = {(r.source_file, r.id): r.likes_count for r in result.collect()}
         assert got == {("f", 1): 3, ("f", 2): 1, ("g", 1): 2}
+
+
+def test_ingest_quarantines_with_reasons(spark, scratch):
+    # Invented rows, each broken in one way, plus a good row stored twice.
+    good = list(HAZARDS[0]) + [45.0, -75.0, "Ontario_NDP.csv", datetime(2019, 10, 2)]
+
+    def variant(**changes):
+        row = dict(zip([f.name for f in schemas.POSTS.fields], good))
+        row.update(changes)
+        return tuple(row[f.name] for f in schemas.POSTS.fields)
+
+    rows = [variant(), variant(), variant(id=2, tweet=None), variant(id=3, lat=None),
+            variant(id=4, lat=95.0), variant(id=5, lon=-181.0), variant(id=6, hashtags="['#nd"),
+            variant(id=7, lat=None, lon=None, source_file="keyword_search_1.csv")]
+    posts = spark.createDataFrame(rows, schemas.POSTS)
+    table = ingest.ingest(spark, posts, PARTIES, os.path.join(scratch, "t"),
+                          os.path.join(scratch, "q"))
+    got = sorted((r.id, r.region, r.party) for r in table.collect())
+    assert got == [(1, "Ontario", "NDP"), (7, "Ontario", None)]
+    reasons = {r.id: r.reason for r in spark.read.parquet(os.path.join(scratch, "q")).collect()}
+    assert reasons == {2: "missing text", 3: "one coordinate missing",
+                       4: "latitude out of range", 5: "longitude out of range",
+                       6: "unparseable hashtags"}
