@@ -6,10 +6,11 @@ rerun after a failed attempt yields the same table (Spark's commit protocol
 publishes output only when the job succeeds).
 
 ``upsert`` keeps a master table keyed by ``(source_file, id)`` with each key's
-latest-collected version.  Each merge writes a new version folder and then
-records it in a small version log; readers take the highest logged version,
-so a merge that dies half-way leaves the previous version current, and the
-next merge rewrites the unlogged folder.
+latest-collected version, hashed into buckets.  Each merge rewrites only the
+buckets its batch touches, as a new version folder, then records them in a
+small manifest; readers take each bucket's latest recorded version, so a merge
+that dies half-way leaves the previous versions current, and the next merge
+rewrites the unrecorded folder.
 """
 
 from __future__ import annotations
@@ -49,47 +50,71 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
                   os.path.join(out, "quarantine"))
 
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+# Buckets of the master table: a merge rewrites only the buckets its batch touches.
+UPSERT_BUCKETS = 64
+_MANIFEST_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
+                                 T.StructField("bucket", T.IntegerType())])
 
 
-def _current_version(spark: SparkSession, master_path: str) -> int | None:
-    log = os.path.join(master_path, "_versions")
+def _bucket(n_buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in UPSERT_KEY]), F.lit(n_buckets)).cast("int")
+
+
+def _manifest(spark: SparkSession, master_path: str) -> list[tuple[int, int]]:
+    """``(bucket, version)`` of each bucket's current version (at most one row per bucket)."""
+    log = os.path.join(master_path, "_manifest")
     try:
-        row = spark.read.schema(_LOG_SCHEMA).json(log).agg(F.max("version")).first()
-    except Exception as exc:  # no log yet: an empty master
+        rows = (spark.read.schema(_MANIFEST_SCHEMA).json(log)
+                .groupBy("bucket").agg(F.max("version").alias("version")).collect())
+    except Exception as exc:  # no manifest yet: an empty master
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return []
         raise
-    return None if row is None or row[0] is None else int(row[0])
+    return [(int(r.bucket), int(r.version)) for r in rows]
+
+
+def _bucket_path(master_path: str, version: int, bucket: int) -> str:
+    return os.path.join(master_path, f"v={version:08d}", f"bucket={bucket}")
 
 
-def read_master(spark: SparkSession, master_path: str) -> DataFrame | None:
-    """The current version of a master table, or ``None`` before the first merge."""
-    v = _current_version(spark, master_path)
-    if v is None:
+def read_master(spark: SparkSession, master_path: str, buckets: set[int] | None = None
+                ) -> DataFrame | None:
+    """The current master table (or only ``buckets`` of it); ``None`` before any merge."""
+    current = [(b, v) for b, v in _manifest(spark, master_path)
+               if buckets is None or b in buckets]
+    if not current:
         return None
-    return spark.read.schema(schemas.POSTS).parquet(os.path.join(master_path, f"v={v:08d}"))
+    paths = [_bucket_path(master_path, v, b) for b, v in current]
+    return spark.read.schema(schemas.POSTS).parquet(*paths)
 
 
-def upsert(spark: SparkSession, master_path: str, batch: DataFrame) -> DataFrame:
+def upsert(spark: SparkSession, master_path: str, batch: DataFrame,
+           n_buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Merge ``batch`` into the master: per key, the row with the greatest ``collected_at``.
 
-    Re-applying a batch yields the same rows; an older version never replaces
-    a newer one, whatever order batches arrive in.
+    Keys are hashed into ``n_buckets`` buckets.  Only the buckets the batch
+    touches are read, merged and written as a new version; a manifest records
+    each bucket's current version after the write succeeds, so a merge that
+    dies half-way leaves the previous versions current.  Re-applying a batch
+    yields the same rows, and an older version never replaces a newer one.
     """
-    current = read_master(spark, master_path)
-    rows = batch.select(*[f.name for f in schemas.POSTS.fields])
+    cols = [f.name for f in schemas.POSTS.fields]
+    rows = batch.select(*cols)
+    # At most n_buckets small integers.
+    touched = {int(r[0]) for r in rows.select(_bucket(n_buckets)).distinct().collect()}
+    manifest = _manifest(spark, master_path)
+    current = read_master(spark, master_path, touched)
     if current is not None:
         rows = current.unionByName(rows)
-    payload = F.struct(*[F.col(f.name) for f in schemas.POSTS.fields])
+    payload = F.struct(*[F.col(c) for c in cols])
     merged = (rows.groupBy(*UPSERT_KEY).agg(F.max_by(payload, F.col("collected_at")).alias("r"))
-              .select("r.*"))
-    v = (_current_version(spark, master_path) or 0) + 1
-    target = os.path.join(master_path, f"v={v:08d}")
-    merged.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(v,)], _LOG_SCHEMA).write.mode("append").json(
-        os.path.join(master_path, "_versions"))
-    return spark.read.schema(schemas.POSTS).parquet(target)
+              .select("r.*").withColumn("bucket", _bucket(n_buckets)))
+    version = max((v for _, v in manifest), default=0) + 1
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(
+        os.path.join(master_path, f"v={version:08d}"))
+    spark.createDataFrame([(version, b) for b in sorted(touched)], _MANIFEST_SCHEMA).write.mode(
+        "append").json(os.path.join(master_path, "_manifest"))
+    return read_master(spark, master_path)
 
 
 def upsert_posts(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:

@@ -114,3 +114,15 @@ def test_ingest_quarantines_with_reasons(spark, scratch):
     assert reasons == {2: "missing text", 3: "one coordinate missing",
                        4: "latitude out of range", 5: "longitude out of range",
                        6: "unparseable hashtags"}
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    master = os.path.join(scratch, "bucketed")
+    many = _posts(spark, [("f", i, "2019-10-01 00:00:00", 1) for i in range(200)])
+    ingest.upsert(spark, master, many, n_buckets=16)
+    one = _posts(spark, [("f", 7, "2019-10-05 00:00:00", 9)])
+    result = ingest.upsert(spark, master, one, n_buckets=16)
+    log = spark.read.json(os.path.join(master, "_manifest"))
+    assert log.where("version = 2").count() == 1
+    got = {r.id: r.likes_count for r in result.collect()}
+    assert len(got) == 200 and got[7] == 9 and got[8] == 1
