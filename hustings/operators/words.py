@@ -51,14 +51,18 @@ def merge_count_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Lines are trimmed; empty ones are skipped.  The last space-separated
     field is the count and the rest, joined by single spaces, is the key, so
     keys keep inner (even doubled) spaces.  A count that is not an integer
-    fails the job (ANSI cast).
+    fails the job.
     """
     trimmed = F.regexp_replace(F.col(line_col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
     parts = lines.select(trimmed.alias("t")).where(F.col("t") != "").select(
         F.split(F.col("t"), " ").alias("f"))
     last = F.element_at(F.col("f"), -1)
     key = F.array_join(F.slice(F.col("f"), 1, F.size(F.col("f")) - 1), " ")
-    keyed = parts.select(key.alias("key"), last.cast("bigint").alias("cnt"))
+    # A count that is not an integer fails the job whatever the session's ANSI mode.
+    count = F.when(last.try_cast("bigint").isNull(),
+                   F.raise_error(F.concat(F.lit("not an integer count: "), last))
+                   ).otherwise(last.try_cast("bigint"))
+    keyed = parts.select(key.alias("key"), count.cast("bigint").alias("cnt"))
     return keyed.groupBy("key").agg(F.sum("cnt").alias("n"))
 
 
