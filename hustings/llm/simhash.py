@@ -23,7 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from hustings.llm.tables import comparison_blocks, components, stored, whole_blocks
+from hustings.llm.tables import comparison_blocks, components, stars, stored, whole_blocks
 
 SEED = 42
 # Rows of one trie that meet in a task; larger tries are compared in slices.
@@ -86,22 +86,6 @@ def trie_pairs(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         todo.append((bit - 1, children[:, kept]))
 
 
-def _stars(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``n`` items the smallest one that ``pairs`` connect it to."""
-    root = np.arange(n)
-    for a, b in pairs:
-        while True:
-            x, y = root[a], root[b]
-            open_ = x != y
-            if not open_.any():
-                break
-            a, b, x, y = a[open_], b[open_], x[open_], y[open_]
-            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-            while (root[root] != root).any():
-                root = root[root]
-    return root
-
-
 def _links(codes: DataFrame, distance: int) -> DataFrame:
     """Links that connect all ``codes`` (column ``code``) within ``distance``, fewer than one per row and trie."""
     masks = segment_masks(distance)
@@ -120,7 +104,7 @@ def _links(codes: DataFrame, distance: int) -> DataFrame:
             number = np.repeat(np.arange(len(starts)), ends - starts)
             order = np.lexsort((signed.view(np.uint64), number))
             signed = signed[order]
-            root = _stars(len(signed), trie_pairs(signed.view(np.uint64), starts, ends, distance))
+            root = stars(len(signed), trie_pairs(signed.view(np.uint64), starts, ends, distance))
             linked = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(signed[linked]), pa.array(signed[root[linked]])],
                                              names=["a", "b"])

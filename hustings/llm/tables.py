@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -58,6 +59,22 @@ def whole_blocks(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int)
         yield pa.Table.from_batches(held)
 
 
+def stars(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``n`` items the smallest one that ``pairs`` connect it to."""
+    root = np.arange(n)
+    for a, b in pairs:
+        while True:
+            x, y = root[a], root[b]
+            open_ = x != y
+            if not open_.any():
+                break
+            a, b, x, y = a[open_], b[open_], x[open_], y[open_]
+            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+            while (root[root] != root).any():
+                root = root[root]
+    return root
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``: long) as ``node`` and ``root``, its smallest node.
 
