@@ -116,9 +116,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
                 for part in parts.as_py():
                     start, n = part["start"], part["n"]
                     a, b, _ = names(data[start:start + n + length - 1], length, sample)
-                    found.append(np.stack([np.full(n, row), np.arange(start, start + n), a.astype(np.int64),
-                                           b.astype(np.int64), np.full(n, start)]))
-                yield _batch(dict(zip(["row", "start", "a", "b", "span"], np.concatenate(found, axis=1))))
+                    # With the sample a name has 128 bits; the sample repeats and so compresses well.
+                    found.append(np.stack([np.full(n, row), np.arange(start, start + n), _mix(a, b).astype(np.int64),
+                                           np.full(n, part["sample"]), np.full(n, start)]))
+                yield _batch(dict(zip(["row", "start", "name", "sample", "span"], np.concatenate(found, axis=1))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,12 +138,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
                       "repeats")
     # One copy of each span whose sample other spans share.
     shared = distinct.groupBy("sample").count().where("count > 1").select("sample")
-    parts = (distinct.join(shared, "sample").select("at.row", F.struct("at.start", "n").alias("part"))
+    parts = (distinct.join(shared, "sample").select("at.row", F.struct("at.start", "n", "sample").alias("part"))
              .groupBy("row").agg(F.collect_list("part").alias("parts")))
     named = stored(rows.select("row", "text").join(parts, "row").mapInArrow(
-        passages, "row long, start long, a long, b long, span long"), "repeats")
-    equal = named.groupBy("a", "b").count().where("count > 1").select("a", "b")
-    single = named.join(equal, ["a", "b"]).select(F.struct("row", F.col("span").alias("start")).alias("at"),
+        passages, "row long, start long, name long, sample long, span long"), "repeats")
+    equal = named.groupBy("name", "sample").count().where("count > 1").select("name", "sample")
+    single = named.join(equal, ["name", "sample"]).select(F.struct("row", F.col("span").alias("start")).alias("at"),
                                                  (F.col("start") - F.col("span")).alias("from"))
     # Repeated passages hold in every copy of their span.
     inner = (single.groupBy("at").agg(F.collect_list("from").alias("inner"))
