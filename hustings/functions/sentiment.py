@@ -14,15 +14,17 @@ Rules (a lexicon method with intensifiers and negation, after Taboada et al.,
 6. ``polarity = sum(hit values) / (1,000,000 * hits)``, or 0 without hits.
 
 Integer sums keep the exact-zero test of :func:`label` independent of
-partitioning.  A lexicon is a small dimension table: read once under a size
-bound, it becomes three literal maps, so scoring needs no explode, no join and
-no shuffle -- each post is scored where it sits.  A lexicon over the bound is
-scored through joins instead (``hustings.operators.sentiment``).
+partitioning.  A lexicon is an analyst's word list: read once under a size
+bound, it becomes one literal table of many small maps.  A token's checksum picks
+its map, so scoring needs no explode, no join and no shuffle, and a lookup costs
+the same whatever the number of entries.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,74 +34,77 @@ NO_CHANGE_PCT = 100
 HIT_LIMIT = 1_000_000
 HIT_SCALE = 1_000_000
 
-# Largest lexicon turned into literal maps.  A map lookup scans its keys, so a
-# lexicon beyond this bound is scored by joins instead (see
-# :func:`hustings.operators.sentiment.with_polarity`).
-MAX_LITERAL_ENTRIES = 5_000
+# A lexicon is sent to every task as a literal; refuse a table that is not a word list.
+MAX_ENTRIES = 200_000
+# Average number of entries in one of the small maps.
+ENTRIES_PER_MAP = 2
+
+_ENTRY = "struct<score:bigint,intensity:bigint,negates:bigint>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lexicon entries split by kind: word -> integer score.
-
-    ``frame`` is the lexicon table itself; the dictionaries are empty and
-    ``literal`` is false when the table is too large to inline.
-    """
+    """Lexicon entries split by kind: word -> integer score."""
 
     polarity: dict[str, int]
     intensifier: dict[str, int]
     negator: dict[str, int]
-    frame: DataFrame | None = None
-    literal: bool = True
 
 
-def read_lexicon(lexicon: DataFrame, max_entries: int = MAX_LITERAL_ENTRIES) -> Lexicon:
-    """Fetch a lexicon table ``(word, score, kind)`` when it is small enough to inline."""
-    table = lexicon.select("word", "score", "kind")
-    rows = table.limit(max_entries + 1).collect()
+def read_lexicon(lexicon: DataFrame, max_entries: int = MAX_ENTRIES) -> Lexicon:
+    """Fetch a lexicon table ``(word, score, kind)`` after a size check."""
+    rows = lexicon.select("word", "score", "kind").limit(max_entries + 1).collect()
     if len(rows) > max_entries:
-        return Lexicon({}, {}, {}, frame=table, literal=False)
+        raise ValueError(f"lexicon holds more than {max_entries} entries")
     kinds: dict[str, dict[str, int]] = {"polarity": {}, "intensifier": {}, "negator": {}}
     for r in rows:
         if r.word is None or r.score is None or r.kind not in kinds:
             continue
         kinds[r.kind][r.word] = int(r.score)
-    return Lexicon(kinds["polarity"], kinds["intensifier"], kinds["negator"], frame=table)
+    return Lexicon(**kinds)
+
 
+def entries(tokens: Column, lex: Lexicon) -> Column:
+    """The lexicon entry of each token, null for a token without one."""
+    words: dict[str, dict[str, int]] = {}
+    for field, kind in (("score", lex.polarity), ("intensity", lex.intensifier),
+                        ("negates", lex.negator)):
+        for word, value in kind.items():
+            words.setdefault(word, {})[field] = value
+    maps: list[dict] = [{} for _ in range(len(words) // ENTRIES_PER_MAP + 1)]
+    for word in sorted(words):
+        maps[crc32(word.encode()) % len(maps)][word] = words[word]
+    # Parsing a constant is itself constant: it happens once, when the query is planned.
+    table = F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{_ENTRY}>>")
 
-def _literal_map(entries: dict[str, int]) -> Column:
-    if not entries:
-        return F.create_map().cast("map<string,bigint>")
-    words = sorted(entries)
-    return F.map_from_arrays(
-        F.array(*[F.lit(w) for w in words]),
-        F.array(*[F.lit(entries[w]).cast("bigint") for w in words]))
+    def entry(token: Column) -> Column:
+        place = F.crc32(token.cast("binary")) % F.lit(len(maps))
+        return F.try_element_at(F.get(table, place.cast("int")), token)
 
+    return F.transform(tokens, entry)
 
-def hit_values(tokens: Column, lex: Lexicon) -> Column:
-    """``array<bigint>``: the clamped value of each lexicon hit among ``tokens``.
 
-    ``tokens`` should be a column reference (see
-    :func:`hustings.operators.sentiment.with_polarity`).  Each token is zipped
+def hit_values(found: Column) -> Column:
+    """``array<bigint>``: the clamped value of each hit among the :func:`entries` of a text.
+
+    ``found`` should be a column reference (see
+    :func:`hustings.operators.sentiment.with_polarity`).  Each entry is zipped
     with the one and two places before it, so the per-token lambda never
     re-reads the whole array and the cost stays linear in the text length.
     """
-    pol = _literal_map(lex.polarity)
-    inten = _literal_map(lex.intensifier)
-    neg = _literal_map(lex.negator)
-    n = F.size(tokens)
-    none = F.array(F.lit(None).cast("string"))
-    prev1 = F.concat(none, F.slice(tokens, 1, F.greatest(n - 1, F.lit(0))))
-    prev2 = F.concat(none, none, F.slice(tokens, 1, F.greatest(n - 2, F.lit(0))))
-    zipped = F.arrays_zip(tokens.alias("tok"), prev1.alias("p1"), prev2.alias("p2"))
+    n = F.size(found)
+    none = F.array(F.lit(None).cast(_ENTRY))
+    prev1 = F.concat(none, F.slice(found, 1, F.greatest(n - 1, F.lit(0))))
+    prev2 = F.concat(none, none, F.slice(found, 1, F.greatest(n - 2, F.lit(0))))
+    zipped = F.arrays_zip(found.alias("word"), prev1.alias("p1"), prev2.alias("p2"))
 
     def hit_value(z: Column) -> Column:
-        prev1_intensity = F.try_element_at(inten, z["p1"])
+        prev1_intensity = z["p1"]["intensity"]
         intensity = F.coalesce(prev1_intensity, F.lit(NO_CHANGE_PCT).cast("bigint"))
-        negated = (F.try_element_at(neg, z["p1"]).isNotNull()
-                   | (prev1_intensity.isNotNull() & F.try_element_at(neg, z["p2"]).isNotNull()))
+        negated = (z["p1"]["negates"].isNotNull()
+                   | (prev1_intensity.isNotNull() & z["p2"]["negates"].isNotNull()))
         negation = F.when(negated, F.lit(NEGATION_PCT)).otherwise(F.lit(NO_CHANGE_PCT)).cast("bigint")
-        raw = F.try_element_at(pol, z["tok"]) * intensity * negation
+        raw = z["word"]["score"] * intensity * negation
         # least/greatest skip nulls, so clamp only real hits.
         clamped = F.greatest(F.least(raw, F.lit(HIT_LIMIT).cast("bigint")),
                              F.lit(-HIT_LIMIT).cast("bigint"))
@@ -116,11 +121,6 @@ def polarity_of_hits(values: Column) -> Column:
                   ).otherwise(F.lit(0.0))
 
 
-def polarity(tokens: Column, lex: Lexicon) -> Column:
-    """Polarity in [-1, 1] of an ``array<string>`` of scoring tokens."""
-    return polarity_of_hits(hit_values(tokens, lex))
-
-
 def label(polarity_col: Column) -> Column:
     """``pos`` above zero, ``neut`` at exactly zero, otherwise ``neg``."""
     return (F.when(polarity_col > 0, F.lit("pos"))

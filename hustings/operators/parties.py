@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from hustings.functions import text
 
-# A parties table is a small dimension; refuse anything that is not.
-MAX_PARTIES = 1_000
+# A parties table is a small dimension; refuse anything that is not.  Jobs fold the
+# parties that a post mentions into one long, with a bit for each.
+MAX_PARTIES = 62
 
 
 @dataclass(frozen=True)
@@ -75,13 +76,10 @@ def parties_frame(spark: SparkSession, parties: list[Party]) -> DataFrame:
 # Parties are folded into a bit mask per row so that "any row of the post
 # mentions the party" is a bit_or aggregate (partial, map-side) instead of a
 # set of (id, party) pairs.
-MAX_MASK_PARTIES = 62
 
 
 def party_mask(matchable: Column, parties: list[Party]) -> Column:
     """``bigint`` with bit ``i`` set when the text mentions the ``i``-th party."""
-    if len(parties) > MAX_MASK_PARTIES:
-        raise ValueError(f"more than {MAX_MASK_PARTIES} parties do not fit a bit mask")
     mask = F.lit(0).cast("bigint")
     for i, p in enumerate(parties):
         mask = mask + F.when(text.mentions_any(matchable, p.terms), F.lit(1 << i)

@@ -26,66 +26,19 @@ def with_clean(posts: DataFrame, text_col: str = "tweet") -> DataFrame:
 def with_polarity(posts: DataFrame, lex: S.Lexicon, text_col: str = "tweet") -> DataFrame:
     """Add ``polarity`` in [-1, 1] and ``label``; null text scores as empty.
 
-    A lexicon small enough to inline is applied row by row with no shuffle;
-    a larger one goes through :func:`with_polarity_joined`.
+    Row by row, with no shuffle, in batch and streaming jobs alike.
     """
-    if not lex.literal:
-        return with_polarity_joined(posts, lex.frame, text_col)
-    # Materialise the tokens once; the scoring expression refers to them
-    # several times and Spark keeps a costly shared column computed once.
+    # Tokens, entries and hits are columns of their own: later expressions refer to
+    # them several times and Spark keeps a costly shared column computed once.
     with_tokens = posts.withColumn(
         "_tokens", text.clean_tokens(text.clean_text(F.col(text_col))))
-    return (with_tokens.withColumn("_hits", S.hit_values(F.col("_tokens"), lex))
+    return (with_tokens.withColumn("_found", S.entries(F.col("_tokens"), lex))
+            .withColumn("_hits", S.hit_values(F.col("_found")))
             .withColumn("polarity", S.polarity_of_hits(F.col("_hits")))
-            .drop("_tokens", "_hits")
+            .drop("_tokens", "_found", "_hits")
             .withColumn("label", S.label(F.col("polarity"))))
 
 
-def with_polarity_joined(posts: DataFrame, lexicon: DataFrame, text_col: str = "tweet"
-                         ) -> DataFrame:
-    """The same scores as :func:`with_polarity`, with the lexicon as a joined table.
-
-    Each distinct text is scored once: its tokens are exploded together with
-    the one and two tokens before them, looked up in the lexicon by equi-joins
-    (AQE broadcasts the lexicon when its measured size allows, else both sides
-    shuffle on the word), summed per text and joined back to the rows.
-    """
-    texts = posts.select(F.col(text_col).alias("_text")).distinct()
-    toks = texts.withColumn("_t", text.clean_tokens(text.clean_text(F.col("_text"))))
-    n = F.size("_t")
-    none = F.array(F.lit(None).cast("string"))
-    prev1 = F.concat(none, F.slice("_t", 1, F.greatest(n - 1, F.lit(0))))
-    prev2 = F.concat(none, none, F.slice("_t", 1, F.greatest(n - 2, F.lit(0))))
-    z = toks.select("_text", F.explode(F.arrays_zip(F.col("_t").alias("tok"), prev1.alias("p1"),
-                                                    prev2.alias("p2"))).alias("z"))
-    z = z.select("_text", "z.tok", "z.p1", "z.p2")
-    kind = F.col("kind")
-    pol = lexicon.where(kind == "polarity").select(F.col("word").alias("tok"),
-                                                   F.col("score").cast("bigint").alias("_s"))
-    inten = lexicon.where(kind == "intensifier").select(
-        F.col("word").alias("p1"), F.col("score").cast("bigint").alias("_int"))
-    neg = lexicon.where(kind == "negator").select("word")
-    hits = (z.join(pol, "tok")
-            .join(inten, "p1", "left")
-            .join(neg.select(F.col("word").alias("p1"), F.lit(True).alias("_n1")), "p1", "left")
-            .join(neg.select(F.col("word").alias("p2"), F.lit(True).alias("_n2")), "p2", "left"))
-    negated = F.col("_n1").isNotNull() | (F.col("_int").isNotNull() & F.col("_n2").isNotNull())
-    raw = (F.col("_s") * F.coalesce(F.col("_int"), F.lit(S.NO_CHANGE_PCT).cast("bigint"))
-           * F.when(negated, F.lit(S.NEGATION_PCT)).otherwise(F.lit(S.NO_CHANGE_PCT))
-           .cast("bigint"))
-    value = F.greatest(F.least(raw, F.lit(S.HIT_LIMIT).cast("bigint")),
-                       F.lit(-S.HIT_LIMIT).cast("bigint"))
-    per_text = hits.groupBy(F.col("_text").alias("_key")).agg(
-        F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_hits"))
-    scored = texts.join(per_text, F.col("_text").eqNullSafe(F.col("_key")), "left").select(
-        "_text",
-        F.when(F.col("_hits") > 0, F.col("_sum").cast("double")
-               / (F.lit(float(S.HIT_SCALE)) * F.col("_hits").cast("double")))
-        .otherwise(F.lit(0.0)).alias("polarity"))
-    joined = posts.join(scored, posts[text_col].eqNullSafe(scored["_text"]), "left")
-    return joined.drop("_text").withColumn("label", S.label(F.col("polarity")))
-
-
 def with_label(posts: DataFrame, lex: S.Lexicon, text_col: str = "tweet") -> DataFrame:
     """Add only ``label`` (the polarity is computed and dropped)."""
     return with_polarity(posts, lex, text_col).drop("polarity")

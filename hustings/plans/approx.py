@@ -30,7 +30,7 @@ QUANTILE_ACCURACY = 10_000
 TRACKED_ITEMS = 10_000
 TOP_WORDS = 100
 SAMPLE_PER_FILE = 100
-SAMPLE_SEED = 4415
+SAMPLE_SEED = 17
 ROW_SAMPLE_FRACTION = 0.1
 
 

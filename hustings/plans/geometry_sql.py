@@ -93,7 +93,7 @@ WHERE {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= a.radius_km + b.radius_km
 POSTS_NEAREST_RIDING_SQL = "WITH" + _CIRCLES + "," + _LATEST_LOCATED + f"""
 SELECT id, riding, dist_km FROM (
   SELECT l.id, c.riding, {_hav('l.lat', 'l.lon', 'c.lat', 'c.lon')} AS dist_km
-  FROM located l CROSS JOIN cen c
+  FROM latest l CROSS JOIN cen c WHERE l.lat IS NOT NULL AND l.lon IS NOT NULL
 )
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY dist_km, riding) = 1
 """

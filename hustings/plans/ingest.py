@@ -50,27 +50,29 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
                   os.path.join(out, "quarantine"))
 
 
-# Buckets of the master table: a merge rewrites only the buckets its batch touches.
+# Buckets of a new master table: a merge rewrites only the buckets its batch touches.
 UPSERT_BUCKETS = 64
 _MANIFEST_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
-                                 T.StructField("bucket", T.IntegerType())])
+                                 T.StructField("bucket", T.IntegerType()),
+                                 T.StructField("n_buckets", T.IntegerType())])
 
 
 def _bucket(n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in UPSERT_KEY]), F.lit(n_buckets)).cast("int")
 
 
-def _manifest(spark: SparkSession, master_path: str) -> list[tuple[int, int]]:
-    """``(bucket, version)`` of each bucket's current version (at most one row per bucket)."""
+def _manifest(spark: SparkSession, master_path: str) -> list[tuple[int, int, int]]:
+    """``(bucket, version, n_buckets)`` of each bucket's current version."""
     log = os.path.join(master_path, "_manifest")
     try:
         rows = (spark.read.schema(_MANIFEST_SCHEMA).json(log)
-                .groupBy("bucket").agg(F.max("version").alias("version")).collect())
+                .groupBy("bucket").agg(F.max("version").alias("version"), F.max("n_buckets").alias("n_buckets"))
+                .collect())
     except Exception as exc:  # no manifest yet: an empty master
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
         raise
-    return [(int(r.bucket), int(r.version)) for r in rows]
+    return [(r.bucket, r.version, r.n_buckets) for r in rows]
 
 
 def _bucket_path(master_path: str, version: int, bucket: int) -> str:
@@ -80,7 +82,7 @@ def _bucket_path(master_path: str, version: int, bucket: int) -> str:
 def read_master(spark: SparkSession, master_path: str, buckets: set[int] | None = None
                 ) -> DataFrame | None:
     """The current master table (or only ``buckets`` of it); ``None`` before any merge."""
-    current = [(b, v) for b, v in _manifest(spark, master_path)
+    current = [(b, v) for b, v, _ in _manifest(spark, master_path)
                if buckets is None or b in buckets]
     if not current:
         return None
@@ -92,7 +94,8 @@ def upsert(spark: SparkSession, master_path: str, batch: DataFrame,
            n_buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Merge ``batch`` into the master: per key, the row with the greatest ``collected_at``.
 
-    Keys are hashed into ``n_buckets`` buckets.  Only the buckets the batch
+    Keys are hashed into buckets: ``n_buckets`` in a new master, later as many as
+    the master was made with.  Only the buckets the batch
     touches are read, merged and written as a new version; a manifest records
     each bucket's current version after the write succeeds, so a merge that
     dies half-way leaves the previous versions current.  Re-applying a batch
@@ -100,19 +103,21 @@ def upsert(spark: SparkSession, master_path: str, batch: DataFrame,
     """
     cols = [f.name for f in schemas.POSTS.fields]
     rows = batch.select(*cols)
-    # At most n_buckets small integers.
-    touched = {int(r[0]) for r in rows.select(_bucket(n_buckets)).distinct().collect()}
     manifest = _manifest(spark, master_path)
+    if manifest:
+        n_buckets = manifest[0][2]
+    touched = {int(r[0]) for r in rows.select(_bucket(n_buckets)).distinct().collect()}
     current = read_master(spark, master_path, touched)
     if current is not None:
         rows = current.unionByName(rows)
     payload = F.struct(*[F.col(c) for c in cols])
     merged = (rows.groupBy(*UPSERT_KEY).agg(F.max_by(payload, F.col("collected_at")).alias("r"))
               .select("r.*").withColumn("bucket", _bucket(n_buckets)))
-    version = max((v for _, v in manifest), default=0) + 1
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(
+    version = max((v for _, v, _ in manifest), default=0) + 1
+    # A task then writes few buckets; AQE splits a large bucket over several tasks.
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
         os.path.join(master_path, f"v={version:08d}"))
-    spark.createDataFrame([(version, b) for b in sorted(touched)], _MANIFEST_SCHEMA).write.mode(
+    spark.createDataFrame([(version, b, n_buckets) for b in sorted(touched)], _MANIFEST_SCHEMA).write.mode(
         "append").json(os.path.join(master_path, "_manifest"))
     return read_master(spark, master_path)
 

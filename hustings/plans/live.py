@@ -59,5 +59,6 @@ def live_party_mentions_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts per hour and party, counted by a stream."""
     inp = Inputs(spark, data_dir)
     out, ckpt = _dirs(spark, "live_party_mentions_hourly")
-    J.run_party_mentions_hourly(spark, stream_path(data_dir, "posts"), inp.parties(), out, ckpt)
-    return J.read_party_mentions_hourly(spark, out).select("hour", "party", "n_posts")
+    parties = inp.parties()
+    J.run_party_mentions_hourly(spark, stream_path(data_dir, "posts"), parties, out, ckpt)
+    return J.read_party_mentions_hourly(spark, out, parties).select("hour", "party", "n_posts")

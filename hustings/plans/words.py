@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from hustings.functions.hashtags import parse_hashtags
 from hustings.operators import sentiment as S
 from hustings.operators import words as W
-from hustings.operators.search import posts_with_parties
-from hustings.plans.common import Inputs, latest_per_id
+from hustings.plans.common import Inputs, explode_parties, latest_per_id, latest_with_parties
 from hustings.plans.sentiment import province_cell_counts
 from hustings.session import new_output_dir
 from hustings.sources import collections as C
@@ -88,8 +87,9 @@ def party_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     """Per party, the ``k`` most frequent words of the distinct posts mentioning it."""
     inp = Inputs(spark, data_dir)
     posts = inp.posts().select("id", "tweet", "collected_at", "source_file")
-    latest = latest_per_id(posts, ["id", "tweet"])
-    tagged = posts_with_parties(latest, inp.parties())
+    parties = inp.parties()
+    # A post belongs to a party that any of its rows mentions.
+    tagged = explode_parties(latest_with_parties(posts, parties, ["tweet"]), parties)
     wc = W.word_counts(tagged, ["party"])
     return W.top_k(wc, ["party"], k).select("party", "rank", "word", "n")
 

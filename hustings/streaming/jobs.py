@@ -12,13 +12,13 @@ where it stopped, so nothing is lost or counted twice.
 * Aggregating jobs write through ``foreachBatch`` into a folder named after
   the batch id, so a replayed batch rewrites the same files instead of adding
   to them; readers sum (or take the latest of) the batch folders.
-* Late data is bounded by event-time watermarks: a post counts only if it
-  was stored within a day of being posted, so state older than a day plus a
-  margin can be dropped.
+* Files may arrive in any order.  Stream state is bounded by a watermark on the time
+  of arrival, which no new row can be behind, so no row is ever dropped for
+  what earlier files held.  Within that time repeats of a post are merged in
+  the state; readers merge what arrived further apart.
 * "Each post once, from its earliest-collected row" is a stateful
-  aggregation (``min_by`` over the storage time, in update mode); a key
-  counts in the micro-batch that first sees it, and its state is dropped by
-  the watermark.
+  aggregation (``min_by`` over the storage time, in update mode).  Its output keeps
+  the post's id and storage time, and readers take the earliest row stored.
 """
 
 from __future__ import annotations
@@ -41,12 +41,9 @@ from hustings.sources import collections as C
 
 # A post stored more than this long after it was posted is late and ignored.
 LATE_AFTER_MS = 86_400_000
-# Watermark delay on the posting time: a day plus a margin.  Posts arrive in
-# storage order and a counted post is stored within a day of posting, so no
-# counted post is ever behind the watermark.
-EVENT_DELAY = "25 hours"
-# Copies of a stored record share its storage time; they arrive together.
-COPY_DELAY = "1 hour"
+# Rows that arrive within this time of each other are merged in the stream's state.
+MERGE_DELAY = "1 hour"
+MERGE_WINDOW = "1 day"
 
 
 def post_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
@@ -65,25 +62,34 @@ def _await(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
 
-def first_rows(stream: DataFrame, keys: list[str], order_col: str, event_col: str,
-               window: str, values: dict[str, F.Column]) -> DataFrame:
-    """Per key, ``values`` taken from its row with the smallest ``order_col``.
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """``stream`` with a watermark on ``_arrival``, the time of the micro-batch (a replay keeps it)."""
+    return stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", MERGE_DELAY)
 
-    A stateful streaming aggregation in update mode: ``min_by`` picks the
-    earliest row exactly, also when several rows of a key share a
-    micro-batch.  Each row is stamped with the micro-batch time
-    (``current_timestamp()``, which a replayed batch keeps), so an emitted
-    key is new in a batch exactly when its first and last arrival are that
-    batch (``_new``).  Keys are grouped with their event-time ``window`` of
-    ``event_col``, so the watermark drops their state once it has passed.
+
+def first_rows(stream: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per key, ``collected_at`` and ``values`` of its earliest-collected row of late.
+
+    A stateful streaming aggregation in update mode.  Keys are grouped with the
+    window they arrive in, so the watermark drops their state once it has passed.
     """
-    stamped = (stream.withColumn("_arrival", F.current_timestamp())
-               .withWatermark(event_col, EVENT_DELAY))
-    aggs = [F.min_by(col, F.col(order_col)).alias(name) for name, col in values.items()]
-    grouped = stamped.groupBy(F.window(event_col, window).alias("_window"), *keys).agg(
-        *aggs, F.min("_arrival").alias("_first"), F.max("_arrival").alias("_last"))
-    return grouped.withColumn("_new", F.col("_first") == F.col("_last")).drop(
-        "_window", "_first", "_last")
+    return (with_arrival(stream)
+            .groupBy(F.window("_arrival", MERGE_WINDOW).alias("_window"), *keys)
+            .agg(F.min("collected_at").alias("collected_at"),
+                 *[F.min_by(v, "collected_at").alias(v) for v in values])
+            .drop("_window"))
+
+
+def _earliest(stored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per key over all micro-batches: the earliest-collected one."""
+    return stored.groupBy(*keys).agg(*[F.min_by(v, "collected_at").alias(v) for v in values])
+
+
+def _store(out: str):
+    """Write a micro-batch under its id, so that a replay overwrites it."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+    return write
 
 
 def _batch_folder(out: str, batch_id: int) -> str:
@@ -95,8 +101,7 @@ def run_ingest(spark: SparkSession, source: str, parties: list[Party], table_pat
                max_files_per_trigger: int | None = None) -> None:
     """Validate, deduplicate and append posts to a table partitioned by region and party."""
     checked = I.with_reason(post_stream(spark, source, max_files_per_trigger))
-    good = (checked.where(F.col("reason").isNull()).drop("reason")
-            .withWatermark("collected_at", COPY_DELAY)
+    good = (with_arrival(checked.where(F.col("reason").isNull()).drop("reason"))
             .dropDuplicatesWithinWatermark(I.RECORD_KEY))
     clean = I.typed_posts(good, parties)
     q_good = (clean.writeStream.format("parquet").partitionBy("region", "party")
@@ -109,8 +114,9 @@ def run_ingest(spark: SparkSession, source: str, parties: list[Party], table_pat
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(schemas.CLEAN_POSTS).parquet(table_path).select(
-        *I.clean_columns())
+    """The ingested posts; copies that arrived far apart count once."""
+    return (spark.read.schema(schemas.CLEAN_POSTS).parquet(table_path)
+            .select(*I.clean_columns()).dropDuplicates(I.RECORD_KEY))
 
 
 def run_word_count(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -120,10 +126,7 @@ def run_word_count(spark: SparkSession, source: str, out: str, checkpoint: str,
         F.explode(text.word_tokens(F.col("tweet"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(write)
+    q = (counts.writeStream.outputMode("update").foreachBatch(_store(out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _await(q)
 
@@ -134,35 +137,26 @@ def read_word_count(spark: SparkSession, out: str) -> DataFrame:
     return updates.groupBy("word").agg(F.max_by("n", "batch").alias("n"))
 
 
+_CELL_POST = ["province", "party", "party_ord", "id"]
+
+
 def _counted_province_posts(stream: DataFrame, cells: DataFrame, lex: Lexicon) -> DataFrame:
-    """Province-file rows, not late, each post once per cell with the label of its
-    earliest-collected row: ``province, party, party_ord, id, day, label, _new``."""
+    """Province-file rows that are not late, each post once per cell: its keys,
+    ``collected_at``, ``day`` and ``label``."""
     rows = C.cell_rows(stream.select("id", "source_file", "tweet", "created_at",
                                      "collected_at"), cells, broadcast_cells=True)
     on_time = rows.where(~arrived_late(F.col("created_at"), F.col("collected_at"),
                                        LATE_AFTER_MS))
     labelled = (S.with_label(on_time, lex)
-                .withColumn("ts", F.timestamp_millis(F.col("created_at")))
                 .withColumn("day", utc_day(F.col("created_at")))
                 .withColumnRenamed("region", "province"))
-    return first_rows(labelled, ["province", "party", "party_ord", "id", "day"],
-                      "collected_at", "ts", "1 day", {"label": F.col("label")})
-
-
-def _write_counts(out: str):
-    """Write one micro-batch's counts under its batch id (a replay overwrites it)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = S.label_counts(batch.where(F.col("_new")), ["day", "province", "party",
-                                                             "party_ord"])
-        counts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
-    return write
+    return first_rows(labelled, _CELL_POST, ["day", "label"])
 
 
 def read_region_sentiment(spark: SparkSession, out: str) -> DataFrame:
-    """Daily label counts per province cell, summed over the micro-batches so far."""
-    return (spark.read.parquet(out)
-            .groupBy("day", "province", "party")
-            .agg(*[F.sum(c).alias(c) for c in ("n", "pos", "neg", "neut")]))
+    """Daily label counts per province cell over the posts so far."""
+    posts = _earliest(spark.read.parquet(out), _CELL_POST, ["day", "label"])
+    return S.label_counts(posts, ["day", "province", "party"])
 
 
 def run_region_sentiment(spark: SparkSession, source: str, parties: list[Party], lex: Lexicon,
@@ -173,7 +167,7 @@ def run_region_sentiment(spark: SparkSession, source: str, parties: list[Party],
     cells = C.province_cells(spark, provinces, parties)
     posts = _counted_province_posts(post_stream(spark, source, max_files_per_trigger), cells,
                                     lex)
-    q = (posts.writeStream.outputMode("update").foreachBatch(_write_counts(out))
+    q = (posts.writeStream.outputMode("update").foreachBatch(_store(out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _await(q)
 
@@ -184,21 +178,20 @@ def run_region_winner(spark: SparkSession, source: str, parties: list[Party], le
                       max_files_per_trigger: int | None = None) -> None:
     """Each province's current leader by positive posts.
 
-    Every micro-batch stores its counts, then the standing over all batches so
-    far: appended to ``out/history`` under the batch id and written to
-    ``out/current``.  The counts are one row per day and cell, so the
-    standing is a small aggregate whatever the post volume.
+    Every micro-batch stores its posts' labels, then the standing over all batches
+    so far: appended to ``out/history`` under the batch id and written to
+    ``out/current``.
     """
     cells = C.province_cells(spark, provinces, parties)
     posts = _counted_province_posts(post_stream(spark, source, max_files_per_trigger), cells,
                                     lex)
-    counts_dir = os.path.join(out, "counts")
-    write_counts = _write_counts(counts_dir)
+    posts_dir = os.path.join(out, "posts")
+    store = _store(posts_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_counts(batch, batch_id)
-        totals = (batch.sparkSession.read.parquet(counts_dir)
-                  .groupBy("province", "party", "party_ord").agg(F.sum("pos").alias("pos")))
+        store(batch, batch_id)
+        so_far = _earliest(batch.sparkSession.read.parquet(posts_dir), _CELL_POST, ["label"])
+        totals = S.label_counts(so_far, ["province", "party", "party_ord"])
         leaders = S.positive_leader(totals, "province").select("province", "party", "pos")
         leaders.write.mode("overwrite").parquet(
             os.path.join(out, "history", f"batch={batch_id:012d}"))
@@ -220,26 +213,18 @@ def run_party_mentions_hourly(spark: SparkSession, source: str, parties: list[Pa
         "id", "tweet", "created_at", "collected_at")
     on_time = (stream.where(~arrived_late(F.col("created_at"), F.col("collected_at"),
                                           LATE_AFTER_MS))
-               .withColumn("ts", F.timestamp_millis(F.col("created_at")))
                .withColumn("_match", text.match_text(F.col("tweet")))
                .withColumn("party_mask", party_mask(F.col("_match"), parties))
                .withColumn("hour", utc_hour(F.col("created_at"))))
-    first = first_rows(on_time, ["id", "hour"], "collected_at", "ts", "1 hour",
-                       {"party_mask": F.col("party_mask")})
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = (batch.where(F.col("_new"))
-                  .withColumn("_p", F.explode(parties_of_mask(F.col("party_mask"), parties)))
-                  .select("hour", F.col("_p.party").alias("party")))
-        counts = tagged.groupBy("hour", "party").agg(F.count(F.lit(1)).alias("n_posts"))
-        counts.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
-
-    q = (first.writeStream.outputMode("update").foreachBatch(write)
+    first = first_rows(on_time, ["id"], ["hour", "party_mask"])
+    q = (first.writeStream.outputMode("update").foreachBatch(_store(out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _await(q)
 
 
-def read_party_mentions_hourly(spark: SparkSession, out: str) -> DataFrame:
-    """Distinct posts per hour and party, summed over the micro-batches so far."""
-    return (spark.read.parquet(out).groupBy("hour", "party")
-            .agg(F.sum("n_posts").alias("n_posts")))
+def read_party_mentions_hourly(spark: SparkSession, out: str, parties: list[Party]) -> DataFrame:
+    """Distinct posts per hour and party over the posts so far."""
+    posts = _earliest(spark.read.parquet(out), ["id"], ["hour", "party_mask"])
+    tagged = posts.select("hour", F.explode(parties_of_mask(F.col("party_mask"), parties)).alias("_p"))
+    return (tagged.groupBy("hour", F.col("_p.party").alias("party"))
+            .agg(F.count(F.lit(1)).alias("n_posts")))

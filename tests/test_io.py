@@ -121,7 +121,8 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     many = _posts(spark, [("f", i, "2019-10-01 00:00:00", 1) for i in range(200)])
     ingest.upsert(spark, master, many, n_buckets=16)
     one = _posts(spark, [("f", 7, "2019-10-05 00:00:00", 9)])
-    result = ingest.upsert(spark, master, one, n_buckets=16)
+    # The master keeps its own number of buckets.
+    result = ingest.upsert(spark, master, one, n_buckets=128)
     log = spark.read.json(os.path.join(master, "_manifest"))
     assert log.where("version = 2").count() == 1
     got = {r.id: r.likes_count for r in result.collect()}

@@ -79,16 +79,18 @@ def test_report_lines_wording(spark):
     assert lines["neut"] == "Neutral tweets NDP Ontario is 0 for 4 tweets = 0.000000"
 
 
-def test_joined_lexicon_path_equals_literal_path(spark, small_dir):
+def test_large_lexicon_scores_like_a_small_one(spark, small_dir):
     from hustings.functions.sentiment import read_lexicon
     from hustings.sources import tables
 
     posts = tables.posts(spark, small_dir).select("id", "source_file", "collected_at", "tweet")
-    lex = read_lexicon(tables.lexicon(spark, small_dir))
-    assert lex.literal
-    big = read_lexicon(tables.lexicon(spark, small_dir), max_entries=3)
-    assert not big.literal
+    table = tables.lexicon(spark, small_dir).select("word", "score", "kind")
+    # Made-up words that no post holds.
+    more = spark.range(6000).selectExpr("concat('zz', id, 'zz') AS word", "cast(50 AS int) AS score",
+                                        "'polarity' AS kind")
     cols = ["id", "source_file", "collected_at", "polarity", "label"]
-    a = sorted(S.with_polarity(posts, lex).select(*cols).collect())
-    b = sorted(S.with_polarity(posts, big).select(*cols).collect())
+    a = sorted(S.with_polarity(posts, read_lexicon(table)).select(*cols).collect())
+    b = sorted(S.with_polarity(posts, read_lexicon(table.union(more))).select(*cols).collect())
     assert a == b
+    with pytest.raises(ValueError):
+        read_lexicon(table, max_entries=3)

@@ -17,9 +17,9 @@ from hustings.streaming import jobs as J
 
 
 def _chunked_source(spark, small_dir, folder, n_chunks=4):
-    """Write the post table as files in storage order; return (folder, chunk paths)."""
+    """Write the post table as files in stored order, by file and newest first; return their paths."""
     posts = tables.posts(spark, small_dir)
-    ordered = posts.withColumn("_k", F.ntile(n_chunks).over(Window.orderBy("collected_at", "id")))
+    ordered = posts.withColumn("_k", F.ntile(n_chunks).over(Window.orderBy("source_file", F.desc("created_at"), "id", "collected_at")))
     paths = []
     for k in range(1, n_chunks + 1):
         part = os.path.join(folder, f"staging-{k}")
@@ -71,3 +71,9 @@ def test_live_counts_resume_equal_single_pass(spark, small_dir, scratch):
     single = J.read_region_sentiment(spark, os.path.join(scratch, "single")).collect()
     assert sorted(multi) == sorted(single)
     assert len(multi) > 0
+    for name, files in (("one_by_one", 1), ("together", None)):
+        J.run_party_mentions_hourly(spark, source, parties, os.path.join(scratch, name),
+                                    os.path.join(scratch, f"ck_{name}"), max_files_per_trigger=files)
+    hourly = [sorted(J.read_party_mentions_hourly(spark, os.path.join(scratch, name), parties).collect())
+              for name in ("one_by_one", "together")]
+    assert hourly[0] == hourly[1] and hourly[0]
