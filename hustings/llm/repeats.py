@@ -11,7 +11,8 @@ passage therefore belongs to its sample position, the smallest name of a shorter
 string within it, and the passages next to each other with the same sample form
 one span.  Equal passages have equal samples.  A span that occurs twice repeats
 as a whole; only where a sample is found in different spans are their passages
-compared one by one.
+compared, first by the bytes that a few neighbouring passages have in common and then,
+where those occur twice, one by one.
 
 Names have 128 bits, so different passages are in practice never taken as equal.
 
@@ -25,13 +26,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from hustings.llm.tables import stored
 
 LENGTH = 400
 # Length of the strings that sample positions are chosen by.
 SAMPLE = 128
+# Neighbouring passages first compared by the bytes they have in common.
+STEP = 16
 # Passages named at once; longer texts are handled in blocks that overlap.
 BLOCK = 1 << 20
 
@@ -58,7 +61,7 @@ def names(data: np.ndarray, length: int, sample: int) -> tuple[np.ndarray, np.nd
 
 
 def spans(data: np.ndarray, length: int, sample: int) -> dict[str, np.ndarray]:
-    """The spans of passages in ``data``: start, number of passages, sample and names of both ends."""
+    """The spans of passages in ``data``: start, number of passages, sample, names of both ends and way to the sample."""
     a, b, short = names(data, length, sample)
     # The position in the low bits makes the leftmost of equal samples the smallest.
     low = np.uint64((1 << 22) - 1)
@@ -69,7 +72,8 @@ def spans(data: np.ndarray, length: int, sample: int) -> dict[str, np.ndarray]:
     start = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
     end = np.append(start[1:], len(a))
     return {"start": start, "n": end - start, "sample": short[least[start].astype(np.int64)],
-            "first_a": a[start], "first_b": b[start], "last_a": a[end - 1], "last_b": b[end - 1]}
+            "first_a": a[start], "first_b": b[start], "last_a": a[end - 1], "last_b": b[end - 1],
+            "lead": least[start].astype(np.int64) - start}
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -81,6 +85,17 @@ def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
                                        for k, v in columns.items()})
 
 
+def _runs(parts: list[dict]) -> list[dict]:
+    """``parts`` with those of one span that follow each other joined."""
+    runs: list[dict] = []
+    for part in sorted(parts, key=lambda p: p["start"]):
+        if runs and runs[-1]["span"] == part["span"] and runs[-1]["start"] + runs[-1]["n"] == part["start"]:
+            runs[-1]["n"] += part["n"]
+        else:
+            runs.append(part)
+    return runs
+
+
 def _covered(size: int, starts: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, int]:
     """Mask of the bytes in the passages from ``starts`` on, and the number of runs they form."""
     change = np.zeros(size + 1, np.int32)
@@ -97,6 +112,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
     anywhere else in the column, the same text included.
     """
     others = [c for c in docs.columns if c != text]
+    results = T.StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"),
                               F.struct(F.lit(0).alias("none"), *others).alias("rest")), "repeats")
 
@@ -109,16 +125,34 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
                     found["start"] = found["start"] + at
                     yield _batch({"row": np.full(len(found["n"]), row), **found})
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    step = min(STEP, length - sample + 1)
+
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, value, parts in zip(batch["row"].to_pylist(), batch["text"], batch["parts"]):
                 data, found = _bytes(value.as_py()), []
                 for part in parts.as_py():
+                    start, n, lead = part["start"], part["n"], part["lead"]
+                    a, b, _ = names(data[start:start + n + length - 1], length - step + 1, sample)
+                    # Steps are counted from the sample, so equal passages fall into equal steps.
+                    steps = (lead - np.arange(n)) // step
+                    first = np.append(0, np.flatnonzero(np.diff(steps)) + 1)
+                    core = lead - steps[first] * step
+                    found.append(np.stack([np.full(len(first), row), np.full(len(first), start), start + first,
+                                           np.diff(np.append(first, n)), _mix(a[core], b[core]).astype(np.int64),
+                                           np.full(len(first), part["sample"])]))
+                yield _batch(dict(zip(["row", "span", "start", "n", "name", "sample"], np.concatenate(found, axis=1))))
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, value, parts in zip(batch["row"].to_pylist(), batch["text"], batch["parts"]):
+                data, found = _bytes(value.as_py()), []
+                for part in _runs(parts.as_py()):
                     start, n = part["start"], part["n"]
                     a, b, _ = names(data[start:start + n + length - 1], length, sample)
                     # With the sample a name has 128 bits; the sample repeats and so compresses well.
                     found.append(np.stack([np.full(n, row), np.arange(start, start + n), _mix(a, b).astype(np.int64),
-                                           np.full(n, part["sample"]), np.full(n, start)]))
+                                           np.full(n, part["sample"]), np.full(n, part["span"])]))
                 yield _batch(dict(zip(["row", "start", "name", "sample", "span"], np.concatenate(found, axis=1))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,18 +162,24 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
                 gone, runs = _covered(len(data), np.array([p["start"] for p in parts], np.int64),
                                       np.array([p["n"] for p in parts], np.int64), length)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["row"].slice(k, 1), pa.array([len(data)]), pa.array([int(gone.sum())]), pa.array([runs]),
+                    [batch["rest"].slice(k, 1), pa.array([len(data)]), pa.array([int(gone.sum())]), pa.array([runs]),
                      pa.array([data[~gone].tobytes()], pa.binary())],
-                    names=["row", "n_bytes", "n_removed", "n_spans", "kept"])
+                    names=["rest", *results.names])
 
     found = stored(rows.select("row", "text").mapInArrow(
-        find, "row long, start long, " + ", ".join(f"{c} long" for c in _SPAN)), "repeats")
-    distinct = stored(found.groupBy(*_SPAN).agg(F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("at")),
+        find, "row long, start long, " + ", ".join(f"{c} long" for c in [*_SPAN, "lead"])), "repeats")
+    distinct = stored(found.groupBy(*_SPAN).agg(F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("at"),
+                                                 F.min("lead").alias("lead")),
                       "repeats")
     # One copy of each span whose sample other spans share.
     shared = distinct.groupBy("sample").count().where("count > 1").select("sample")
-    parts = (distinct.join(shared, "sample").select("at.row", F.struct("at.start", "n", "sample").alias("part"))
+    parts = (distinct.join(shared, "sample").select("at.row", F.struct("at.start", "n", "sample", "lead").alias("part"))
              .groupBy("row").agg(F.collect_list("part").alias("parts")))
+    near = stored(rows.select("row", "text").join(parts, "row").mapInArrow(
+        cores, "row long, span long, start long, n long, name long, sample long"), "repeats")
+    common = near.groupBy("name", "sample").count().where("count > 1").select("name", "sample")
+    parts = (near.join(common, ["name", "sample"]).groupBy("row")
+             .agg(F.collect_list(F.struct("span", "start", "n", "sample")).alias("parts")))
     named = stored(rows.select("row", "text").join(parts, "row").mapInArrow(
         passages, "row long, start long, name long, sample long, span long"), "repeats")
     equal = named.groupBy("name", "sample").count().where("count > 1").select("name", "sample")
@@ -154,7 +194,5 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
     outer = found.join(distinct.where("copies > 1").select(*_SPAN), _SPAN).select(
         "row", F.struct("start", "n").alias("part"))
     gone = outer.unionByName(inner).groupBy("row").agg(F.collect_list("part").alias("parts"))
-    kept = rows.select("row", "text").join(gone, "row", "left").mapInArrow(
-        cut, "row long, n_bytes long, n_removed long, n_spans long, kept binary")
-    results = ["n_bytes", "n_removed", "n_spans", "kept"]
-    return rows.select("row", "rest").join(kept, "row").select(*[F.col("rest")[c].alias(c) for c in others], *results)
+    kept = rows.join(gone, "row", "left").mapInArrow(cut, T.StructType([rows.schema["rest"], *results.fields]))
+    return kept.select(*[F.col("rest")[c].alias(c) for c in others], *results.names)
