@@ -158,9 +158,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                data, parts = _bytes(batch["text"][k].as_py()), batch["parts"][k].as_py() or []
-                gone, runs = _covered(len(data), np.array([p["start"] for p in parts], np.int64),
-                                      np.array([p["n"] for p in parts], np.int64), length)
+                data, parts = _bytes(batch["text"][k].as_py()), batch["parts"][k].values
+                starts, counts = ([parts.field(c).to_numpy() for c in ("start", "n")] if parts is not None
+                                  else np.zeros((2, 0), np.int64))
+                gone, runs = _covered(len(data), starts, counts, length)
                 yield pa.RecordBatch.from_arrays(
                     [batch["rest"].slice(k, 1), pa.array([len(data)]), pa.array([int(gone.sum())]), pa.array([runs]),
                      pa.array([data[~gone].tobytes()], pa.binary())],
