@@ -12,9 +12,12 @@ from hustings.llm.tables import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    return (docs.withColumn("found_language", language.predicted(language.trained(docs)))
-            .where(F.col("found_language.lang") != language.UNKNOWN).select(*docs.columns))
+    """Documents with a letter; one without a language gets the predicted one, if others have any to learn from."""
+    network = language.trained(docs)
+    docs = docs.where(language.has_letter())
+    if network is None:
+        return docs
+    return docs.withColumn("lang", F.coalesce("lang", language.predicted(network)["lang"]))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,6 +123,16 @@ def trained(labelled: DataFrame, text: str = "text", language: str = "lang") ->
     return network
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text has a letter, without which its language cannot be told."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda value: value is not None and bool(_LETTER.search(value))).astype(bool)
+
+    return found(F.col(text))
+
+
 def predicted(network: Network | None, text: str = "text") -> Column:
     """Column with the struct of ``lang`` and ``score``, its probability per window, for whole texts."""
 

@@ -10,3 +10,21 @@ def test_stages_keep_columns(spark, data_root):
         docs = stage(spark, docs, "")
         assert docs.columns == columns
         assert docs.count() > 0 and (name == "mix" or docs.count() <= before)
+
+
+def test_documents_without_languages_stay(spark):
+    # Made-up texts.
+    texts = ["Good morning, everyone", "Guten Morgen", "123 !", "", None]
+    docs = spark.createDataFrame([(n, t, None) for n, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(0, None), (1, None)]
+
+
+def test_missing_language_is_predicted(spark):
+    # Made-up texts.
+    rows = [(n, f"the cat and the dog number {n} went home", "en") for n in range(40)]
+    rows += [(n, f"der Hund und die Katze {n} gehen nach Hause", "de") for n in range(40, 80)]
+    rows += [(80, "die Katze und der Hund gehen", None), (81, "the dog and the cat went", None), (82, "?", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert found == {**{n: lang for n, _, lang in rows[:80]}, 80: "de", 81: "en"}
