@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame, functions as F
 from hustings.llm.tables import stored
 from hustings.session import new_output_dir
 
-ORDER = 2
+ORDER = 3
 # Marks that no word can equal, since words hold no white space.
 START, END = (xxhash.xxh64_intdigest(mark) - (1 << 63) for mark in (" ", "\n"))
 FILES = 256
+# Kinds of what is stored about the words before an n-gram, added to its length.
+LOST, TOTAL = 100, 200
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -118,8 +120,9 @@ class Model:
         chance = np.full(len(grams[0]), 1 / (self.distinct + 1))
         for n in range(1, self.order + 1):
             part = grams[self.order - n:]
-            left = self.look_up(np.broadcast_to(_key(n + 100, part[:-1]), len(chance)), 1.0)
-            chance = self.look_up(_key(n, part), 0.0) + left * chance
+            lost, total = (self.look_up(np.broadcast_to(_key(n + kind, part[:-1]), len(chance)), 1.0)
+                           for kind in (LOST, TOTAL))
+            chance = (self.look_up(_key(n, part), 0.0) + lost * chance) / total
         return np.log10(chance), self.look_up(_key(0, grams[-1:]), 0.0)
 
 
@@ -169,10 +172,11 @@ def trained(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
         lost = _discounts(counts)
         loss = F.when(F.col("c") == 1, lost[0]).when(F.col("c") == 2, lost[1]).otherwise(lost[2])
         context = counts.groupBy(*gram[:-1]).agg(F.sum("c").alias("total"), F.sum(loss).alias("lost"))
-        seen = (counts.join(context, gram[:-1]) if n > 1 else counts.withColumn("total", F.lit(context.first()["total"])))
-        entries = (entries.unionByName(keyed(seen.withColumn("value", (F.col("c") - loss) / F.col("total")), n, gram))
-                   .unionByName(keyed(context.where("total > 0").withColumn("value", F.col("lost") / F.col("total")),
-                                      n + 100, gram[:-1])))
+        # Lookups divide by the total, so the n-grams need no join with their contexts.
+        context = context.where("total > 0")
+        entries = (entries.unionByName(keyed(counts.withColumn("value", F.col("c") - loss), n, gram))
+                   .unionByName(keyed(context.withColumn("value", F.col("lost")), n + LOST, gram[:-1]))
+                   .unionByName(keyed(context.withColumn("value", F.col("total")), n + TOTAL, gram[:-1])))
     _write(entries, folder)
     return Model(folder, order, int(total), distinct)
 

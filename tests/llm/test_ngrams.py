@@ -34,6 +34,15 @@ def test_held_out_texts_score_above_single_words(spark, data_root):
     assert rows["sum(score)"] > rows["sum(base_score)"]
 
 
+def test_two_words_before_a_word_count(spark):
+    # Made-up texts: only the word two places back tells what follows "is".
+    docs = spark.createDataFrame([(n, t) for n, t in enumerate(["snow is white", "coal is black"] * 5)],
+                                 "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "snow is white"), (1, "snow is black")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in ngrams.scored(asked, ngrams.trained(docs)).collect()}
+    assert found[0] > found[1] + 0.3
+
+
 def test_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = ngrams.trained(docs.limit(0))
