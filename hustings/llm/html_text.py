@@ -2,9 +2,10 @@
 
 Every paragraph earns points for its length and its commas and passes them up to
 the elements around it, fewer the further away.  An element's points are
-discounted by the share of its text that stands in links.  The best element, or
-the article around it, holds the main text; elements beside it that score well
-belong to it too.  Page furniture (menus, page headers, footers, side columns,
+discounted by the share of its text that stands in links.  The main text is in the
+innermost element around the best one and all others with text of their own, or in
+the articles around these if they hold most of it; elements beside it that score
+well belong to it too.  Page furniture (menus, page headers, footers, side columns,
 forms, notices, adverts, reader comments) is left out wherever it stands.
 
 Results for unusual input: null, empty or text-free pages give an empty text;
@@ -34,6 +35,8 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "ul", "ol", "
 # Elements that begin a new block but hold no others.
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "figcaption", "caption",
           "summary", "address", "legend"}
+# Points from which an element's own text counts as prose: two short paragraphs, or one of a hundred characters.
+PROSE = 2
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset", "head", "button"}
 # Words in class, id and role that mark furniture.
 FURNITURE_NAMES = re.compile(
@@ -50,6 +53,7 @@ class Element:
     parent: int
     furniture: bool = False
     points: float = 0.0
+    own: float = 0.0  # points of the blocks directly in it
     chars: int = 0
     linked: int = 0
 
@@ -57,6 +61,10 @@ class Element:
     def score(self) -> float:
         return self.points * (1 - self.linked / max(1, self.chars))
 
+    @property
+    def is_link_list(self) -> bool:
+        return self.linked > 0.5 * self.chars
+
 
 @dataclass
 class Page:
@@ -73,6 +81,10 @@ class Page:
             n = self.elements[n].parent
         return found
 
+    def article(self, n: int) -> int | None:
+        """The nearest article or main element around element ``n``."""
+        return next((k for k in self.above(n) if self.elements[k].tag in ("article", "main")), None)
+
 
 def _is_furniture(tag: str, rest: str, around: list[str]) -> bool:
     if tag in FURNITURE or tag == "header" and not {"article", "main"} & set(around):
@@ -138,6 +150,7 @@ def main_text(html: str | None) -> str:
     page = parse(html or "")
     for n, text, linked in page.blocks:
         points = 1 + text.count(",") + min(3, len(text) / 100)
+        page.elements[n].own += points * (1 - linked / len(text))
         for distance, k in enumerate(page.above(n)):
             element = page.elements[k]
             element.chars += len(text)
@@ -145,23 +158,27 @@ def main_text(html: str | None) -> str:
             element.points += points / (1, 2)[distance] if distance < 2 else points / (3 * distance)
     if not page.blocks:
         return ""
-    best = max({n for n, _, _ in page.blocks} | {page.elements[n].parent for n, _, _ in page.blocks} - {-1},
-               key=lambda n: (page.elements[n].score, -n))
-    whole = [n for n in page.above(best) if page.elements[n].tag in ("article", "main")]
-    kept = {whole[0] if whole else best}
-    top = page.elements[best]
-    if not whole and top.parent >= 0:
-        kept |= {n for n, e in enumerate(page.elements) if e.parent == top.parent and e.score >= 0.2 * top.score
-                 and e.score > 0}
+    best = max((n for n, e in enumerate(page.elements) if e.chars), key=lambda n: (page.elements[n].score, -n))
+    enough = min(PROSE, 0.2 * max(e.own for e in page.elements))
+    prose = {n: e.own for n, e in enumerate(page.elements) if e.own >= enough and e.own > 0 and not e.is_link_list}
+    articles = {n: page.article(n) for n in prose if page.article(n) is not None}
+    whole = sum(prose[n] for n in articles) > 0.5 * sum(prose.values())
+    if whole:
+        kept, around = set(articles.values()), set()
+    else:
+        # Elements are numbered in page order, so the innermost common one has the largest number.
+        top = max(set(page.above(best)).intersection(*map(page.above, prose)))
+        around = set(page.above(top)) - {top}
+        kept = {top} | {n for n, e in enumerate(page.elements) if e.parent in around and n not in around
+                        and e.score >= 0.2 * page.elements[top].score and e.score > 0}
 
     def belongs(n: int, text: str, linked: int) -> bool:
-        if not whole and n == top.parent:  # loose text beside the best element
+        if n in around:  # loose text beside the main text
             return linked < 0.25 * len(text)
         for k in page.above(n):
             if k in kept:
                 return True
-            element = page.elements[k]
-            if element.linked > 0.5 * element.chars:  # a list of links
+            if page.elements[k].is_link_list:
                 return False
         return False
 

@@ -19,3 +19,16 @@ def test_article_without_furniture(spark):
 def test_divisions_without_an_article():
     page = f"<body><div id=menu><a href=/>Home</a></div><div><div><p>{STORY}</p><p>{STORY}</p></div></div><div class=footer>x</div>"
     assert html_text.main_text(page).count("story of the day & more") == 6
+
+
+def test_all_parts_of_a_nested_page():
+    parts = "".join(f"<div class=part><h2>Part {n}</h2><div class=text><p>{n}: {STORY}</p></div></div>" for n in range(4))
+    page = f"<body><div><ul><li><a href=/>Home</a><li><a href=/a>All</a></ul></div><div class=content><h1>Title</h1>{parts}</div></body>"
+    story = " ".join(STORY.replace("&amp;", "&").split())
+    assert html_text.main_text(page).split("\n\n") == ["Title"] + [t for n in range(4) for t in (f"Part {n}", f"{n}: {story}")]
+
+
+def test_all_articles_of_a_page():
+    page = f"<body><main><div><article><p>One. {STORY}</p></article><article><p>Two. {STORY}</p></article></div></main></body>"
+    found = html_text.main_text(page)
+    assert "One." in found and "Two." in found
