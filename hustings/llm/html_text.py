@@ -5,7 +5,8 @@ the elements around it, fewer the further away.  An element's points are
 discounted by the share of its text that stands in links.  The main text is in the
 innermost element around the best one and all others with text of their own, or in
 the articles around these if they hold most of it; elements beside it that score
-well belong to it too.  Page furniture (menus, page headers, footers, side columns,
+well belong to it too.  Lists of links stay where they are part of an article or
+stand among an element's own paragraphs; beside these they are menus and go.  Page furniture (menus, page headers, footers, side columns,
 forms, notices, adverts, reader comments) is left out wherever it stands.
 
 Results for unusual input: null, empty or text-free pages give an empty text;
@@ -54,6 +55,7 @@ class Element:
     furniture: bool = False
     points: float = 0.0
     own: float = 0.0  # points of the blocks directly in it
+    all_own: float = 0.0  # the same of it and all elements in it
     chars: int = 0
     linked: int = 0
 
@@ -150,11 +152,13 @@ def main_text(html: str | None) -> str:
     page = parse(html or "")
     for n, text, linked in page.blocks:
         points = 1 + text.count(",") + min(3, len(text) / 100)
-        page.elements[n].own += points * (1 - linked / len(text))
+        own = points * (1 - linked / len(text))
+        page.elements[n].own += own
         for distance, k in enumerate(page.above(n)):
             element = page.elements[k]
             element.chars += len(text)
             element.linked += linked
+            element.all_own += own
             element.points += points / (1, 2)[distance] if distance < 2 else points / (3 * distance)
     if not page.blocks:
         return ""
@@ -172,10 +176,18 @@ def main_text(html: str | None) -> str:
         kept = {top} | {n for n, e in enumerate(page.elements) if e.parent in around and n not in around
                         and e.score >= 0.2 * page.elements[top].score and e.score > 0}
 
+    texts = {n for n in prose if page.elements[n].own >= 0.5 * page.elements[n].all_own
+             and page.elements[n].tag not in ("", "html", "body")}
+
     def belongs(n: int, text: str, linked: int) -> bool:
         if n in around:  # loose text beside the main text
             return linked < 0.25 * len(text)
-        for k in page.above(n):
+        above = page.above(n)
+        if whole:
+            return not kept.isdisjoint(above)
+        if not texts.isdisjoint(above):
+            return True
+        for k in above:
             if k in kept:
                 return True
             if page.elements[k].is_link_list:

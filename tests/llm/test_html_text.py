@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import pytest
+
 from hustings.llm import html_text
 
 STORY = "A long enough sentence, with commas, that tells the story of the day &amp; more. " * 3
@@ -32,3 +34,11 @@ def test_all_articles_of_a_page():
     page = f"<body><main><div><article><p>One. {STORY}</p></article><article><p>Two. {STORY}</p></article></div></main></body>"
     found = html_text.main_text(page)
     assert "One." in found and "Two." in found
+
+
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+def test_sources_of_a_text_stay(container):
+    sources = "<h2>Sources</h2><ul><li><a href=/1>First report</a></li><li><a href=/2>Second report</a></li></ul>"
+    page = (f"<body><div><ul><li><a href=/>Home</a></li></ul></div>"
+            f"<{container}><p>{STORY}</p><p>{STORY}</p>{sources}<ul class=share><li><a href=/s>Send</a></li></ul></{container}></body>")
+    assert html_text.main_text(page).split("\n\n")[2:] == ["Sources", "First report", "Second report"]
