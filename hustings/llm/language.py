@@ -24,6 +24,8 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 # Labelled windows per language that the network learns from, at most.
 TRAINING_WINDOWS = 3000
+# Parts in which a language's windows are ranked before they are ranked together.
+BUCKETS = 32
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -103,6 +105,19 @@ def windows_of(text: str) -> np.ndarray:
     return np.frombuffer(data.ljust(rows * WINDOW, b"\0"), np.uint8).reshape(rows, WINDOW)
 
 
+def first_windows(windows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows of each ``language`` whose ``piece`` has the smallest hash.
+
+    Each bucket of a language is cut to ``n`` rows first, so that no task receives a whole language.
+    """
+    place = F.xxhash64("piece")
+    windows = windows.withColumn("bucket", F.pmod(place, F.lit(BUCKETS)))
+    for group in (["language", "bucket"], ["language"]):
+        chosen = Window.partitionBy(*group).orderBy(place, "piece")
+        windows = windows.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= n).drop("n")
+    return windows.drop("bucket")
+
+
 def trained(labelled: DataFrame, text: str = "text", language: str = "lang") -> Network | None:
     """A network trained on up to ``TRAINING_WINDOWS`` windows per language, chosen by hash over all texts."""
     at = F.explode(F.array(*[F.pmod(F.xxhash64(text, F.lit(n)), F.greatest(F.length(text) - WINDOW + 1, F.lit(1)))
@@ -111,9 +126,7 @@ def trained(labelled: DataFrame, text: str = "text", language: str = "lang") ->
                .select(F.col(language).alias("language"), F.col(text).alias("text"), at.alias("at"))
                .select("language", F.substring("text", F.col("at").cast("int") + 1, F.lit(WINDOW)).alias("piece"))
                .where(F.col("piece").rlike(r"\p{L}")).distinct())
-    chosen = Window.partitionBy("language").orderBy(F.xxhash64("piece"), "piece")
-    sample = (windows.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= TRAINING_WINDOWS)
-              .drop("n").toPandas().sort_values(["language", "piece"]))
+    sample = first_windows(windows, TRAINING_WINDOWS).toPandas().sort_values(["language", "piece"])
     if sample.empty:
         return None
     languages = sorted(set(sample["language"]))

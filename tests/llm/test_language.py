@@ -24,3 +24,16 @@ def test_odd_rows(spark):
     assert [r.p.lang for r in found[3:6]] == ["en", "fr", "fr"] and all(0 <= r.p.score <= 1 for r in found)
     assert language.trained(docs.limit(0)) is None
     assert docs.select(language.predicted(None).alias("p")).where("p.lang = 'und'").count() == len(rows)
+
+
+def test_a_language_is_ranked_in_parts(spark):
+    windows = (spark.range(4000).selectExpr("if(id % 4 = 0, 'fr', 'en') AS language", "concat('text ', id) AS piece")
+               .repartition(4))
+    hashed = windows.selectExpr("*", "xxhash64(piece) AS place").collect()
+    first = language.first_windows(windows, 50)
+    for name in ("en", "fr"):
+        expected = sorted((r.place, r.piece) for r in hashed if r.language == name)[:50]
+        assert {r.piece for r in first.where(F.col("language") == name).collect()} == {p for _, p in expected}
+    # One exchange deals out the buckets, the next brings together what is left of a language.
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(language") == 2
