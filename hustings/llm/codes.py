@@ -20,9 +20,10 @@ SEGMENT_BITS = 64 // SEGMENTS
 
 
 def sign_code(vector: str) -> Column:
-    """A 64-bit code of the signs of a vector's first 64 components; null without a vector."""
-    bits = F.transform(F.slice(vector, 1, 64), lambda x: F.when(x > 0, 1).otherwise(0).cast("long"))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
+    """A 64-bit code of the signs of a vector's components; null without a vector, an error for over 64 components."""
+    bits = F.transform(vector, lambda x: F.when(x > 0, 1).otherwise(0).cast("long"))
+    code = F.aggregate(bits, F.lit(0).cast("long"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
+    return F.when(F.size(vector) > 64, F.raise_error(F.lit("sign codes hold vectors of up to 64 components"))).otherwise(code)
 
 
 def _segments() -> Column:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from hustings.llm import codes
 
 
@@ -17,3 +19,10 @@ def test_nearest_match_brute_force(spark):
         expected = sorted(((values[q] ^ v).bit_count(), n) for n, v in enumerate(values) if n != q)[:5]
         assert [(r.distance, r.neighbour) for r in sorted(found, key=lambda r: r.rank) if r.vec_id == q] == expected
     assert codes.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_longer_vectors_are_refused(spark):
+    vectors = spark.range(1).selectExpr("array_repeat(1.0, 64) AS whole", "array_repeat(1.0, 65) AS longer")
+    assert vectors.select(codes.sign_code("whole")).first()[0] == -1
+    with pytest.raises(Exception, match="up to 64 components"):
+        vectors.select(codes.sign_code("longer")).collect()
