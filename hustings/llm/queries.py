@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hustings.llm import bpe, codes, html_text, language, mixing, ngrams, repeats, simhash, vectors
+from hustings.llm import (bpe, codes, filter_audit, html_text, language, mixing, ngrams, part_codes, repeats, shards,
+                          simhash, vectors)
+from hustings.llm.tables import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +86,28 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest sign codes for every fiftieth embedding, among all of them."""
     coded = _table(spark, data_dir, "embeddings").select("vec_id", codes.sign_code("embedding").alias("code"))
     return codes.nearest(coded, coded.where("vec_id % 50 = 0"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of each embedding, what the codes lose in all and by label, and a digest of the codebooks."""
+    table = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = part_codes.codebooks(table)
+    coded = stored(part_codes.coded(table, books), "vector_codes")
+    lost = coded.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(lost, F.col("label").eqNullSafe(F.col("group")))
+            .select("vec_id", "code", "error", "label_error", F.lit(part_codes.digest(books)).alias("codebooks_sha256")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard of each document out of eight that hold equally many, and its number in the shard."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(1).cast("long")).alias("size"), F.crc32(text).alias("text_crc32"))
+    return shards.sharded(docs, "doc_id", 8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove of the documents of each language, in every order."""
+    return filter_audit.audited(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
