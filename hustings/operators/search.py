@@ -90,3 +90,26 @@ def mention_pairs(posts: DataFrame, dictionary: DataFrame, max_words: int,
                                                   for n in range(1, max_words + 1)])))
     exploded = toks.select(id_col, F.explode(grams).alias("phrase"))
     return exploded.join(dictionary, "phrase").select(id_col, "key").distinct()
+
+
+def local_mentions(posts: DataFrame, dictionary: DataFrame, area: str, keys: list[str],
+                   text_col: str = "tweet") -> DataFrame:
+    """``keys`` of each post with every ``who`` of its own area that it mentions, once each.
+
+    ``dictionary(area, who, term)`` holds names of any spelling; terms without a word
+    match nothing.  Terms are looked up by area and first word, so a post only meets
+    the few that can begin at one of its words, and the words that follow decide.
+    """
+    terms = (dictionary.select(area, "who", match_tokens("term").alias("_words")).where(F.size("_words") > 0)
+             .select(area, "who", F.col("_words")[0].alias("_first"), F.concat_ws(" ", "_words").alias("_term"),
+                     F.size("_words").alias("_size")).distinct())
+    longest = terms.agg(F.max("_size")).first()[0] or 1
+    words = posts.select(area, *keys, match_tokens(text_col).alias("_words"))
+    ahead = F.arrays_zip(*[F.slice("_words", k + 1, F.greatest(F.size("_words") - k, F.lit(0))).alias(f"w{k}")
+                           for k in range(longest)])
+    # Behind the last word there are nulls, which concat_ws leaves out.
+    runs = F.transform(ahead, lambda z: F.concat_ws(" ", *[z[f"w{k}"] for k in range(longest)]))
+    begins = (words.select(area, *keys, F.explode(F.array_distinct(runs)).alias("_run"))
+              .withColumn("_first", F.substring_index("_run", " ", 1)))
+    named = F.startswith(F.concat("_run", F.lit(" ")), F.concat("_term", F.lit(" ")))
+    return begins.join(terms, [area, "_first"]).where(named).select(area, *keys, "who").distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hustings.functions import text
 from hustings.functions.misc import MS_PER_DAY, arrived_late, epoch_ms, utc_day, utc_month
 from hustings.operators import sentiment as S
-from hustings.plans.common import Inputs, explode_parties, latest_with_parties
+from hustings.plans.common import Inputs, explode_parties, judged_posts, latest_with_parties
 from hustings.sources import collections as C
 
 # The values people raise, as search topics.
@@ -26,14 +26,12 @@ COLLECTION_UNTIL = "2019-10-21 00:00:00"
 LATE_AFTER_MS = MS_PER_DAY
 
 
-def _labelled_posts(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    """One row per post id and party it mentions: latest-row ``columns`` and ``label``."""
+def _labelled_posts(spark: SparkSession, data_dir: str, columns: list[str],
+                    topics: tuple[str, ...] = ()) -> DataFrame:
+    """One row per post id and party it mentions: latest-row ``columns``, ``label`` and ``topics``."""
     inp = Inputs(spark, data_dir)
     parties = inp.parties()
-    cols = sorted({*columns, "tweet"})
-    posts = inp.posts().select("id", *cols, "collected_at", "source_file")
-    latest = latest_with_parties(posts, parties, cols)
-    return explode_parties(S.with_label(latest, inp.lexicon()), parties)
+    return explode_parties(judged_posts(inp, parties, columns, topics), parties)
 
 
 def party_sentiment_national(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +81,8 @@ def politically_active_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_sentiment(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = TOPICS
                     ) -> DataFrame:
     """Per topic and party: label counts of distinct posts about the topic mentioning the party."""
-    posts = _labelled_posts(spark, data_dir, [])
-    match = text.match_text(F.col("tweet"))
-    topic_hits = F.filter(
-        F.array(*[F.when(text.mentions_any(F.col("_match"), [t]), F.lit(t)) for t in topics]),
-        lambda t: t.isNotNull())
-    with_topics = (posts.withColumn("_match", match)
-                   .withColumn("topic", F.explode(topic_hits)).drop("_match"))
-    return S.label_counts(with_topics, ["topic", "party"])
+    posts = _labelled_posts(spark, data_dir, [], topics)
+    return S.label_counts(posts.withColumn("topic", F.explode("topics")), ["topic", "party"])
 
 
 def cross_cell_posts(spark: SparkSession, data_dir: str) -> DataFrame:

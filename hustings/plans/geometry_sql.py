@@ -69,7 +69,7 @@ WHERE lat IS NOT NULL AND lon IS NOT NULL
 _LATEST_LOCATED = """
 latest AS (
   SELECT * FROM posts
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file) = 1
 ),
 located AS (
   SELECT * FROM latest
@@ -132,14 +132,14 @@ hits AS (
     AND {_hav('p.lat', 'p.lon', 'k.lat', 'k.lon')} <= k.radius_km
 )
 SELECT DISTINCT ON (party, riding, id) party, riding, id, ts, user_id, tweet, lat, lon, dist_km
-FROM hits ORDER BY party, riding, id, collected_at DESC, source_file DESC
+FROM hits ORDER BY party, riding, id, collected_at DESC, source_file
 """
 
 RIDING_SENTIMENT_BY_LOCATION_SQL = "WITH" + _LABELLED.replace(
     "src AS (SELECT row_number() OVER () AS rid, * FROM posts)",
     """src AS (
   SELECT row_number() OVER () AS rid, * FROM posts
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file) = 1
 )""") + "," + _CIRCLES + f""",
 tterms AS (
   SELECT party, {_match('term')} AS mterm

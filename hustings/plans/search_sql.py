@@ -36,7 +36,7 @@ WHERE p.tweet IS NOT NULL
 _LATEST = """
 latest AS (
   SELECT * FROM posts
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file) = 1
 )"""
 
 POPULAR_POSTS_SQL = f"""
@@ -53,7 +53,7 @@ q AS (
     AND p.created_at >= epoch_ms(TIMESTAMP '2019-07-21 00:00:00')
     AND p.created_at < epoch_ms(TIMESTAMP '2019-10-21 00:00:00')
     AND EXISTS (SELECT 1 FROM terms t WHERE contains({_match('p.tweet')}, t.mterm))
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file) = 1
 )
 SELECT id, conversation_id, created_at, date, time, timezone, user_id, username, place, tweet,
        replies_count, retweets_count, likes_count, hashtags, near, geo, retweet_date
@@ -68,7 +68,7 @@ _POST_PARTIES = "WITH" + _LABELLED.replace(
     "src AS (SELECT row_number() OVER () AS rid, * FROM posts)",
     """src AS (
   SELECT row_number() OVER () AS rid, * FROM posts
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file) = 1
 )""") + "," + _TERMS + f""",
 tags AS (
   SELECT DISTINCT p.id, t.party, t.party_ord

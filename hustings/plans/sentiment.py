@@ -3,8 +3,7 @@
 A *cell* is one (region, party) collection file.  Province cells are a fixed
 provinces x parties grid and are broadcast; riding cells grow with the riding
 table and are joined by name, with AQE choosing broadcast from measured size.
-Only the two columns scoring needs are read from the posts table, and posts
-are scored after the cell join so rows outside every cell are never scored.
+Only the two columns scoring needs are read from the posts table.
 """
 
 from __future__ import annotations
@@ -36,14 +35,19 @@ def province_cell_counts(spark: SparkSession, data_dir: str,
 
 
 def riding_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``riding, party, party_ord, riding_label, n, pos, neg, neut`` per non-empty cell."""
+    """``riding, party, party_ord, riding_label, n, pos, neg, neut`` per non-empty cell.
+
+    Posts are labelled and counted by file before the files meet their cells, so
+    no text is shuffled and the largest file is as light as any other.
+    """
     inp = Inputs(spark, data_dir)
     cells = C.riding_cells(C.distinct_ridings(inp.riding_points()), inp.parties())
-    rows = C.cell_rows(inp.posts().select("source_file", "tweet"), cells, broadcast_cells=False)
-    labelled = S.with_label(rows, inp.lexicon())
-    return (S.label_counts(labelled, ["region", "party", "party_ord", "file_label"])
-            .withColumnRenamed("region", "riding")
-            .withColumnRenamed("file_label", "riding_label"))
+    posts = inp.posts().select("source_file", "tweet").where(
+        F.col("source_file").startswith(C.RIDING_FILE_PREFIX))
+    counts = S.label_counts(S.with_label(posts, inp.lexicon()), ["source_file"])
+    return C.cell_rows(counts, cells, broadcast_cells=False).select(
+        F.col("region").alias("riding"), "party", "party_ord", F.col("file_label").alias("riding_label"),
+        "n", "pos", "neg", "neut")
 
 
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:

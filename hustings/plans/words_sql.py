@@ -40,7 +40,7 @@ FROM f GROUP BY key
 HASHTAG_COUNTS_SQL = r"""
 WITH latest AS (
   SELECT id, hashtags FROM posts
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file) = 1
 ),
 tags AS (
   SELECT id, unnest(regexp_extract_all(hashtags, '''([^'']*)''', 1)) AS hashtag FROM latest
@@ -83,7 +83,7 @@ PARTY_TOP_WORDS_SQL = f"""
 WITH {_TERMS},
 latest AS (
   SELECT id, tweet FROM posts
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY collected_at DESC, source_file) = 1
 ),
 tags AS (
   SELECT DISTINCT p.id, t.party

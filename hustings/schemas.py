@@ -77,6 +77,24 @@ MARKET_INDICATORS = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+CANDIDATES = T.StructType([
+    T.StructField("candidate_id", T.LongType()),
+    T.StructField("fed_num", T.LongType()),
+    T.StructField("riding", T.StringType()),
+    T.StructField("party", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("aliases", T.ArrayType(T.StringType())),
+])
+
+CANDIDATE_POSTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("created_at", T.LongType()),
+    T.StructField("fed_num", T.LongType()),
+    T.StructField("tweet", T.StringType()),
+    T.StructField("likes_count", T.LongType()),
+    T.StructField("collected_at", T.TimestampType()),
+])
+
 TABLES = {
     "posts": POSTS,
     "riding_points": RIDING_POINTS,
@@ -85,6 +103,8 @@ TABLES = {
     "count_lines": COUNT_LINES,
     "vote_tallies": VOTE_TALLIES,
     "market_indicators": MARKET_INDICATORS,
+    "candidates": CANDIDATES,
+    "candidate_posts": CANDIDATE_POSTS,
 }
 
 # A cleaned post as the ingest jobs store it.

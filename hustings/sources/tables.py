@@ -52,6 +52,14 @@ def market_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_indicators")
 
 
+def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "candidates")
+
+
+def candidate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "candidate_posts")
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """Path pattern for streaming table ``name``.
 
