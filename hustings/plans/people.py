@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hustings.functions.misc import epoch_ms
 from hustings.operators import sentiment as S
 from hustings.plans.common import Inputs, explode_parties, judged_posts
+from hustings.session import shared_dir
 
 # Start of the last three months before the election.
 CAMPAIGN_START = "2019-07-21"
@@ -27,7 +28,9 @@ def reply_sentiment_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     parties = inp.parties()
-    posts = judged_posts(inp, parties, ["conversation_id", "user_id"])
+    # Openers and replies both come from these rows; stored, they are scored once.
+    shared_dir(spark)
+    posts = judged_posts(inp, parties, ["conversation_id", "user_id"]).checkpoint()
     openers = posts.select(F.col("id").alias("thread"), F.col("label").alias("opener_label"), "party_mask")
     replies = posts.where(F.col("conversation_id") != F.col("id")).withColumnRenamed("conversation_id", "thread")
     threads = S.label_counts(replies, ["thread"]).join(openers, "thread")

@@ -12,9 +12,18 @@
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hustings import schemas
+from hustings.session import new_output_dir
 from hustings.sources import sinks
 
 # Column names of the district point file (each starts with a space).
@@ -35,19 +44,68 @@ def file_name_column() -> F.Column:
     return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
+def _opened(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the folder's place in it."""
+    if ":/" not in folder:
+        return fs.LocalFileSystem(), folder
+    # Hadoop writes local URIs with one slash.
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
+
+
+def write_collection_files(posts: DataFrame, folder: str) -> None:
+    """One CSV file for each ``source_file`` of ``posts`` in ``folder``, under exactly that name.
+
+    Spark writes the records of all files in parallel, a large file in many parts, and
+    the parts of each file are then joined behind a header.  Files appear whole or not
+    at all, so a repeated task or run does no harm.  Rows without a file name, or with
+    one that names another folder, raise an error.  ``folder`` must be one that
+    ``pyarrow`` can write to from every worker.
+    """
+    spark = posts.sparkSession
+    name = F.col("source_file")
+    # The prefix keeps names such as 2019 from being read back as numbers.
+    usable = F.when(name.rlike("^[^/]+$") & ~name.isin(".", ".."), F.concat(F.lit("file "), name)).otherwise(
+        F.raise_error(F.concat(F.lit("not a file name: "), F.coalesce(name, F.lit("null")))))
+    parts = new_output_dir(spark, "collection_parts")
+    (posts.select(*schemas.POST_RECORD_COLUMNS, usable.alias("file")).hint("rebalance", "file")
+     .write.options(**sinks.CSV_OPTIONS).option("header", "false").partitionBy("file").csv(parts))
+    system, root = _opened(folder)
+    parts_system, parts_root = _opened(parts)
+    system.create_dir(root)
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, paths in zip(batch["file"].to_pylist(), batch["paths"].to_pylist()):
+                unfinished = f"{root}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(unfinished) as out:
+                    out.write((",".join(schemas.POST_RECORD_COLUMNS) + "\n").encode())
+                    for path in paths:
+                        with parts_system.open_input_stream(parts_root + path.split(os.path.basename(parts), 1)[1]) as part:
+                            while data := part.read(1 << 20):
+                                out.write(data)
+                system.move(unfinished, f"{root}/{file}")
+                yield pa.RecordBatch.from_pydict({"file": [file]})
+
+    # Only names are read here, not the parts' contents.
+    listed = (spark.read.format("binaryFile").load(parts).groupBy(F.substring("file", 6, 1 << 20).alias("file"))
+              .agg(F.sort_array(F.collect_list("path")).alias("paths")))
+    listed.repartition("file").mapInArrow(joined, "file string").groupBy().count().first()
+
+
 def scan_collection_files(spark: SparkSession, folder: str, cells: DataFrame,
                           broadcast_cells: bool = True) -> DataFrame:
     """Post records of every expected collection file in ``folder``.
 
     ``cells`` is a cell table (see :mod:`hustings.sources.collections`) with
-    ``file_name, region, party, party_ord``.  Returns the seventeen record
-    columns plus ``source_file``, ``region``, ``party`` and ``party_ord``.
-    Files that match no cell are ignored.
+    ``file_name, level, region, party, party_ord``.  Returns the seventeen record
+    columns plus ``source_file``, ``level``, ``region``, ``party`` and ``party_ord``.
+    Files that match no cell are ignored.  Collection tools leave missing values
+    empty, quoted or not, so an empty field is null.
     """
-    records = sinks.read_post_csv(spark, folder)
+    records = sinks.read_csv(spark, folder, schemas.POST_RECORD, null="")
     named = records.select("*", file_name_column().alias("source_file"))
     right = F.broadcast(cells) if broadcast_cells else cells
-    keys = right.select("file_name", "region", "party", "party_ord")
+    keys = right.select("file_name", "level", "region", "party", "party_ord")
     return named.join(keys, named["source_file"] == keys["file_name"]).drop("file_name")
 
 

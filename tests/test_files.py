@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import csv
 import os
+from datetime import datetime
+
+import pytest
 
 from hustings import schemas
 from hustings.operators.parties import Party
 from hustings.sources import collections as C
+from hustings.plans.collection import collected_posts
 from hustings.sources import files
 
 PARTIES = [Party("Liberal", 0, "Liberal OR Liberals", "Liberal OR Liberals", ("liberal",)),
@@ -52,3 +56,36 @@ def test_scan_riding_point_file(spark, scratch):
     got = sorted(tuple(r) for r in files.scan_riding_point_file(spark, path).collect())
     assert got == [("Bellmere", 1, 43.0, -80.0), ("Lac-Doré--Rivière", 1, 46.1, -71.0),
                    ("Lac-Doré--Rivière", 2, 46.1, -71.0), ("Lac-Doré--Rivière", 3, 46.5, -71.2)]
+
+
+def test_collection_files_are_written_and_read_back(spark, scratch):
+    # Invented texts with what is hard to keep in CSV.
+    texts = ['two\nlines\r\nand "quotes", commas', "  outer spaces ", "back\\slash\\", '"', "émoji 👍🏽", "", None, "a\rb", "'", ","]
+    names = ["Ontario_NDP.csv", "politicalTweetsRidingNDP OR NDP leaderQué--Bec + 50% [é].csv", "2019", "ontario_NDP.csv"]
+    rows = [(10**18 + n, 7, 1569945600000, "2019-10-01", "12:00:00", "EST", 5, "user_7", None, text, 0, 0, 1, "[]",
+             "Ontario", None, None, None, None, name, datetime(2019, 10, 1))
+            for n, (text, name) in enumerate([(t, f) for f in names for t in texts] * 2)]
+    posts = spark.createDataFrame(rows, schemas.POSTS).repartition(5)
+    folder = os.path.join(scratch, "files")
+    files.write_collection_files(posts, folder)
+    files.write_collection_files(posts, folder)  # a second run replaces the first
+    assert sorted(os.listdir(folder)) == sorted(names)
+    ridings = spark.createDataFrame([(1, 1, r, "Quebec", 1.0, 1.0) for r in ("Qué--Bec + 50% [é]", "Absent")], schemas.RIDING_POINTS)
+    parties = [*PARTIES, Party("Twin", 3, "NDP", "Twin", ())]  # shares the province files of another party
+
+    def found(**chosen):
+        return sorted((r.level, r.region, r.party, r.source_file, r.id, r.tweet or "") for r in
+                      collected_posts(spark, folder, parties, ridings, **chosen).collect())
+
+    cells = [("province", "Ontario", "NDP", names[0]), ("province", "Ontario", "Twin", names[0]),
+             ("riding", "Qué--Bec + 50% [é]", "NDP", names[1])]
+    expected = sorted((*c, r[0], r[9] or "") for c in cells for r in rows if r[19] == c[3])
+    assert found() == expected
+    assert found(regions=["Ontario", "Quebec"]) == [r for r in expected if r[1] == "Ontario"]
+    assert collected_posts(spark, folder, parties, ridings).where("tweet = ''").isEmpty()
+
+
+def test_names_outside_the_folder_are_refused(spark, scratch):
+    row = (1, *[None] * 18, "../Ontario_NDP.csv", None)
+    with pytest.raises(Exception, match="not a file name"):
+        files.write_collection_files(spark.createDataFrame([row], schemas.POSTS), scratch)

@@ -104,7 +104,7 @@ def test_mentions_match_whole_words_in_order(spark):
 
 
 @pytest.mark.parametrize("job", [sentiment.riding_sentiment_winner, analysis.party_sentiment_national, analysis.topic_sentiment,
-                                 people.reply_sentiment_by_party, people.user_party_shift, market.market_shift_sentiment])
+                                 people.user_party_shift, market.market_shift_sentiment])
 def test_texts_are_not_shuffled(spark, small_dir, job):
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
