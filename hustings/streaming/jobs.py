@@ -44,6 +44,8 @@ LATE_AFTER_MS = 86_400_000
 # Rows that arrive within this time of each other are merged in the stream's state.
 MERGE_DELAY = "1 hour"
 MERGE_WINDOW = "1 day"
+# Days of posts that are counted together.
+PERIOD_DAYS = 28
 
 
 def post_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
@@ -92,6 +94,12 @@ def _store(out: str):
     return write
 
 
+def _replace(df: DataFrame, path: str, *keys: str) -> None:
+    """Write ``df`` partitioned by ``keys``, replacing the partitions it holds and no others."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
+
+
 def _batch_folder(out: str, batch_id: int) -> str:
     return os.path.join(out, f"batch={batch_id:012d}")
 
@@ -138,6 +146,8 @@ def read_word_count(spark: SparkSession, out: str) -> DataFrame:
 
 
 _CELL_POST = ["province", "party", "party_ord", "id"]
+_PERIOD_COUNTS = ("province string, party string, party_ord int, n bigint, pos bigint, neg bigint, "
+                "neut bigint, period bigint")
 
 
 def _counted_province_posts(stream: DataFrame, cells: DataFrame, lex: Lexicon) -> DataFrame:
@@ -178,20 +188,32 @@ def run_region_winner(spark: SparkSession, source: str, parties: list[Party], le
                       max_files_per_trigger: int | None = None) -> None:
     """Each province's current leader by positive posts.
 
-    Every micro-batch stores its posts' labels, then the standing over all batches
-    so far: appended to ``out/history`` under the batch id and written to
-    ``out/current``.
+    Labels are stored by the period of four weeks in which their posts were written.  A
+    micro-batch counts the periods it brings posts of once more and leaves all others as
+    they are, so its work does not grow with the history.  The standing, a sum over
+    periods, is appended to ``out/history`` under the batch id and written to ``out/current``.
     """
     cells = C.province_cells(spark, provinces, parties)
     posts = _counted_province_posts(post_stream(spark, source, max_files_per_trigger), cells,
                                     lex)
-    posts_dir = os.path.join(out, "posts")
-    store = _store(posts_dir)
+    posts_dir, counts_dir = os.path.join(out, "posts"), os.path.join(out, "counts")
+    # Creates the table; periods that are already there stay.
+    _replace(spark.createDataFrame([], _PERIOD_COUNTS), counts_dir, "period")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        so_far = _earliest(batch.sparkSession.read.parquet(posts_dir), _CELL_POST, ["label"])
-        totals = S.label_counts(so_far, ["province", "party", "party_ord"])
+        spark = batch.sparkSession
+        dated = batch.withColumn("period", F.floor(F.unix_date("day") / PERIOD_DAYS)).withColumn("batch", F.lit(batch_id)).persist()
+        # A replay writes the same periods and the same batch again.
+        _replace(dated.hint("rebalance", "period"), posts_dir, "period", "batch")
+        periods = [r.period for r in dated.select("period").distinct().collect()]
+        if periods:
+            stored = (spark.read.option("basePath", posts_dir).schema(dated.schema)
+                      .parquet(*[os.path.join(posts_dir, f"period={p}") for p in periods]))
+            counts = S.label_counts(_earliest(stored, ["period", *_CELL_POST], ["label"]), ["period", *_CELL_POST[:3]])
+            _replace(counts, counts_dir, "period")
+        dated.unpersist()
+        totals = (spark.read.schema(_PERIOD_COUNTS).parquet(counts_dir).groupBy(*_CELL_POST[:3])
+                  .agg(F.sum("pos").alias("pos")))
         leaders = S.positive_leader(totals, "province").select("province", "party", "pos")
         leaders.write.mode("overwrite").parquet(
             os.path.join(out, "history", f"batch={batch_id:012d}"))

@@ -77,3 +77,32 @@ def test_live_counts_resume_equal_single_pass(spark, small_dir, scratch):
     hourly = [sorted(J.read_party_mentions_hourly(spark, os.path.join(scratch, name), parties).collect())
               for name in ("one_by_one", "together")]
     assert hourly[0] == hourly[1] and hourly[0]
+
+
+def test_standings_recount_only_the_periods_of_new_posts(spark, small_dir, scratch):
+    parties = read_parties(tables.parties(spark, small_dir))
+    lex = read_lexicon(tables.lexicon(spark, small_dir))
+    source, out, checkpoint = (os.path.join(scratch, name) for name in ("incoming", "out", "checkpoint"))
+    # Posts made up for the test, each in its own file; the second and third are of a later period.
+    day = 86_400_000
+    told = [(1, "Ontario_NDP.csv", "love", 0), (2, "Ontario_NDP.csv", "love", 31), (3, "Ontario_NDP.csv", "love", 32),
+            (4, "Ontario_Liberal OR Liberals.csv", "hate", 32), (2, "Ontario_NDP.csv", "hate", 31)]
+    files = {p.party: f"Ontario_{p.province_label}.csv" for p in parties}
+
+    def arrive(rows, hours):
+        df = spark.createDataFrame([(n, 1_560_000_000_000 + d * day, t, files["Liberal" if "Liberal" in f else "NDP"])
+                                    for n, f, t, d in rows], "id long, created_at long, tweet string, source_file string")
+        df = df.withColumn("collected_at", F.timestamp_millis(F.col("created_at") + hours * 3_600_000))
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in tables.schemas.POSTS if f.name not in df.columns]
+        df.select("*", *missing).select(*tables.schemas.POSTS.names).coalesce(1).write.mode("append").parquet(source)
+        J.run_region_winner(spark, source, parties, lex, out, checkpoint)
+        return [tuple(r) for r in spark.read.parquet(os.path.join(out, "current")).collect()]
+
+    assert arrive(told[:1], 1) == [("Ontario", "NDP", 1)]
+    first = [name for name in os.listdir(os.path.join(out, "posts")) if name.startswith("period=")]
+    # Were the first period read again, this would stop the job.
+    with open(os.path.join(out, "posts", first[0], "broken.parquet"), "w") as broken:
+        broken.write("no Parquet file")
+    assert arrive(told[1:4], 2) == [("Ontario", "NDP", 3)]
+    # The same post, collected earlier with another text, takes the place of the one counted.
+    assert arrive(told[4:], 1) == [("Ontario", "NDP", 2)]
