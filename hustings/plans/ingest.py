@@ -6,9 +6,9 @@ rerun after a failed attempt yields the same table (Spark's commit protocol
 publishes output only when the job succeeds).
 
 ``upsert`` keeps a master table keyed by ``(source_file, id)`` with each key's
-latest-collected version, hashed into buckets.  Each merge rewrites only the
-buckets its batch touches, as a new version folder, then records them in a
-small manifest; readers take each bucket's latest recorded version, so a merge
+latest-collected version, hashed into buckets that split as they grow.  Each merge
+rewrites only the buckets its batch touches, as a new version folder, then records
+them in a small manifest; readers take each bucket's latest recorded version, so a merge
 that dies half-way leaves the previous versions current, and the next merge
 rewrites the unrecorded folder.
 """
@@ -16,10 +16,11 @@ rewrites the unrecorded folder.
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hustings import schemas
 from hustings.operators import ingest as I
@@ -52,73 +53,105 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Buckets of a new master table: a merge rewrites only the buckets its batch touches.
 UPSERT_BUCKETS = 64
-_MANIFEST_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
-                                 T.StructField("bucket", T.IntegerType()),
-                                 T.StructField("n_buckets", T.IntegerType())])
+# A bucket with more rows than this is split when it is next rewritten.
+BUCKET_ROWS = 2_000_000
+_MANIFEST_SCHEMA = "version long, n_buckets int, bucket int, n_rows long, split boolean"
 
 
-def _bucket(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in UPSERT_KEY]), F.lit(n_buckets)).cast("int")
+class Bucket(NamedTuple):
+    """The keys whose hash leaves ``bucket`` when divided by ``n_buckets``, as one version stored them."""
 
+    n_buckets: int
+    bucket: int
+    version: int = 0
+    n_rows: int = 0
 
-def _manifest(spark: SparkSession, master_path: str) -> list[tuple[int, int, int]]:
-    """``(bucket, version, n_buckets)`` of each bucket's current version."""
+    def path(self, master_path: str) -> str:
+        return os.path.join(master_path, f"v={self.version:08d}", f"n_buckets={self.n_buckets}",
+                            f"bucket={self.bucket}")
+
+    def parts(self, most_rows: int) -> list[Bucket]:
+        """Buckets that share out this one's keys: itself, or twice as many until each is small enough."""
+        parts = 1
+        while self.n_rows > parts * most_rows:
+            parts *= 2
+        return [Bucket(self.n_buckets * parts, self.bucket + k * self.n_buckets) for k in range(parts)]
+
+
+def _bucket_of(buckets: list[Bucket]) -> F.Column:
+    """``struct<n_buckets, bucket>`` of the one that holds a row's key; null if none does."""
+    numbers: dict[int, list[int]] = {}
+    for b in buckets:
+        numbers.setdefault(b.n_buckets, []).append(b.bucket)
+    key = F.xxhash64(*[F.col(c) for c in UPSERT_KEY])
+    return F.coalesce(*[F.when(F.pmod(key, F.lit(n)).isin(some), F.struct(
+        F.lit(n).alias("n_buckets"), F.pmod(key, F.lit(n)).cast("int").alias("bucket"))) for n, some in numbers.items()])
+
+
+def current_buckets(spark: SparkSession, master_path: str) -> list[Bucket]:
+    """The buckets that make up the master table now; none before any merge."""
     log = os.path.join(master_path, "_manifest")
     try:
-        rows = (spark.read.schema(_MANIFEST_SCHEMA).json(log)
-                .groupBy("bucket").agg(F.max("version").alias("version"), F.max("n_buckets").alias("n_buckets"))
-                .collect())
-    except Exception as exc:  # no manifest yet: an empty master
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        rows = (spark.read.schema(_MANIFEST_SCHEMA).json(log).groupBy("n_buckets", "bucket")
+                .agg(F.max("version").alias("version"), F.max_by("n_rows", "version").alias("n_rows"),
+                     F.max("split").alias("split")).where(~F.col("split")).drop("split").collect())
+    except AnalysisException as exc:  # no manifest yet: an empty master
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return []
         raise
-    return [(r.bucket, r.version, r.n_buckets) for r in rows]
+    return [Bucket(**r.asDict()) for r in rows]
 
 
-def _bucket_path(master_path: str, version: int, bucket: int) -> str:
-    return os.path.join(master_path, f"v={version:08d}", f"bucket={bucket}")
+def _read_buckets(spark: SparkSession, master_path: str, buckets: list[Bucket]) -> DataFrame:
+    paths = [b.path(master_path) for b in buckets if b.n_rows]
+    if not paths:
+        return spark.createDataFrame([], schemas.POSTS)
+    return spark.read.schema(schemas.POSTS).parquet(*paths)
 
 
-def read_master(spark: SparkSession, master_path: str, buckets: set[int] | None = None
-                ) -> DataFrame | None:
-    """The current master table (or only ``buckets`` of it); ``None`` before any merge."""
-    current = [(b, v) for b, v, _ in _manifest(spark, master_path)
-               if buckets is None or b in buckets]
-    if not current:
-        return None
-    paths = [_bucket_path(master_path, v, b) for b, v in current]
-    return spark.read.schema(schemas.POSTS).parquet(*paths)
+def read_master(spark: SparkSession, master_path: str) -> DataFrame:
+    """The current master table."""
+    return _read_buckets(spark, master_path, current_buckets(spark, master_path))
 
 
 def upsert(spark: SparkSession, master_path: str, batch: DataFrame,
-           n_buckets: int = UPSERT_BUCKETS) -> DataFrame:
+           n_buckets: int = UPSERT_BUCKETS, most_rows: int = BUCKET_ROWS) -> DataFrame:
     """Merge ``batch`` into the master: per key, the row with the greatest ``collected_at``.
 
-    Keys are hashed into buckets: ``n_buckets`` in a new master, later as many as
-    the master was made with.  Only the buckets the batch
-    touches are read, merged and written as a new version; a manifest records
-    each bucket's current version after the write succeeds, so a merge that
-    dies half-way leaves the previous versions current.  Re-applying a batch
-    yields the same rows, and an older version never replaces a newer one.
+    Keys are hashed into buckets, ``n_buckets`` in a new master.  Only the buckets the
+    batch touches are read, merged and written as a new version; those with over
+    ``most_rows`` rows are split as they are written, so a growing master does not make
+    merges slower.  A manifest records the new buckets after the write succeeds, all
+    at once, so a merge that dies half-way leaves the previous ones current.
+    Re-applying a batch yields the same rows, and an older version never replaces a
+    newer one.
     """
-    cols = [f.name for f in schemas.POSTS.fields]
+    cols = schemas.POSTS.names
     rows = batch.select(*cols)
-    manifest = _manifest(spark, master_path)
-    if manifest:
-        n_buckets = manifest[0][2]
-    touched = {int(r[0]) for r in rows.select(_bucket(n_buckets)).distinct().collect()}
-    current = read_master(spark, master_path, touched)
-    if current is not None:
-        rows = current.unionByName(rows)
+    before = current_buckets(spark, master_path)
+    buckets = before or [Bucket(n_buckets, b) for b in range(n_buckets)]
+    found = {tuple(r.b) for r in rows.select(_bucket_of(buckets).alias("b")).distinct().collect()}
+    touched = [b for b in buckets if b[:2] in found] if before else buckets
+    if not touched:
+        return read_master(spark, master_path)
+    parts = {b: b.parts(most_rows) for b in touched}
+    new = [part for some in parts.values() for part in some]
+
     payload = F.struct(*[F.col(c) for c in cols])
-    merged = (rows.groupBy(*UPSERT_KEY).agg(F.max_by(payload, F.col("collected_at")).alias("r"))
-              .select("r.*").withColumn("bucket", _bucket(n_buckets)))
-    version = max((v for _, v, _ in manifest), default=0) + 1
+    merged = (_read_buckets(spark, master_path, touched).unionByName(rows)
+              .groupBy(*UPSERT_KEY).agg(F.max_by(payload, F.col("collected_at")).alias("r"))
+              .select("r.*").withColumn("_b", _bucket_of(new)).select(*cols, "_b.*"))
+    version = max((b.version for b in buckets), default=0) + 1
     # A task then writes few buckets; AQE splits a large bucket over several tasks.
-    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-        os.path.join(master_path, f"v={version:08d}"))
-    spark.createDataFrame([(version, b, n_buckets) for b in sorted(touched)], _MANIFEST_SCHEMA).write.mode(
-        "append").json(os.path.join(master_path, "_manifest"))
+    folder = os.path.join(master_path, f"v={version:08d}")
+    (merged.hint("rebalance", "n_buckets", "bucket").write.mode("overwrite")
+     .partitionBy("n_buckets", "bucket").parquet(folder))
+    sizes = {tuple(r)[:2]: r[2] for r in spark.read.schema(merged.schema).parquet(folder)
+             .groupBy("n_buckets", "bucket").count().collect()}
+    log = [(version, *b[:2], sizes.get(b[:2], 0), False) for b in new]
+    log += [(version, *b[:2], 0, True) for b, some in parts.items() if len(some) > 1]
+    spark.createDataFrame(log, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
+        os.path.join(master_path, "_manifest"))
     return read_master(spark, master_path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from hustings import schemas
@@ -127,3 +128,32 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     assert log.where("version = 2").count() == 1
     got = {r.id: r.likes_count for r in result.collect()}
     assert len(got) == 200 and got[7] == 9 and got[8] == 1
+
+
+def test_growing_buckets_split_without_losing_rows(spark, scratch, monkeypatch):
+    master = os.path.join(scratch, "growing")
+    stored = {}
+
+    def merge(ids, likes, **options):
+        rows = _posts(spark, [("f", i, f"2019-10-{likes:02d} 00:00:00", likes) for i in ids])
+        got = {r.id: r.likes_count for r in ingest.upsert(spark, master, rows, n_buckets=2, most_rows=50).collect()}
+        stored.update(dict.fromkeys(ids, likes))
+        assert got == stored
+
+    merge(range(400), 1)
+    assert len(ingest.current_buckets(spark, master)) == 2
+    merge(range(100, 500), 2)
+    split = ingest.current_buckets(spark, master)
+    assert len(split) > 8 and sum(b.n_rows for b in split) == 500
+    merge([7], 3)
+    assert sum(b.version == 3 for b in ingest.current_buckets(spark, master)) <= 2
+
+    # A merge that dies before it is recorded changes nothing, whatever it has written.
+    before = ingest.current_buckets(spark, master)
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest, "_MANIFEST_SCHEMA", ingest._MANIFEST_SCHEMA.replace("n_rows long", "n_rows date"))
+        broken.setattr(ingest, "current_buckets", lambda *_: before)
+        with pytest.raises(Exception):
+            merge(range(600), 4)
+    assert {r.id: r.likes_count for r in ingest.read_master(spark, master).collect()} == stored
+    merge(range(550), 5)
