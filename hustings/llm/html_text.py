@@ -6,8 +6,10 @@ discounted by the share of its text that stands in links.  The main text is in t
 innermost element around the best one and all others with text of their own, or in
 the articles around these if they hold most of it; elements beside it that score
 well belong to it too.  Lists of links stay where they are part of an article or
-stand among an element's own paragraphs; beside these they are menus and go.  Page furniture (menus, page headers, footers, side columns,
-forms, notices, adverts, reader comments) is left out wherever it stands.
+stand among an element's own paragraphs; beside these they are menus and go.  Page furniture
+(menus, page headers, footers, side columns, forms, notices, adverts, reader comments)
+is left out wherever it stands.  A name that only partly speaks of furniture does not
+remove an element with prose in it.
 
 Results for unusual input: null, empty or text-free pages give an empty text;
 unclosed elements end with the element around them.
@@ -40,10 +42,15 @@ BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr"
 PROSE = 2
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset", "head", "button"}
 # Words in class, id and role that mark furniture.
-FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|captcha|comments?|complementary|contentinfo|cookies?|consent|"
+FURNITURE_WORDS = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|captcha|comments?|complementary|contentinfo|cookies?|consent|"
     r"disqus|footer|gdpr|masthead|menu\w*|modal|nav\w*|newsletter|notices?|overlay|pagination|popup|promo\w*|"
-    r"related|replies|respond|share|sharing|sidebar\w*|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])")
+    r"related|replies|respond|share|sharing|sidebar\w*|social|sponsor\w*|subscribe|toolbar|widget")
+# Words that say where or how an element is laid out, and nothing about what it holds.
+LAYOUT_WORDS = re.compile(
+    r"\d+|area|articles?|bar|block|body|bottom|box|buttons?|container|content|form|global|group|header|icons?|inline|inner|item|"
+    r"js|large|left|links?|list|main|media|mobile|outer|page|panel|posts?|primary|region|right|row|secondary|section|signup|"
+    r"site|slot|small|sticky|stories|thread|top|unit|wrap|wrapper|[a-z]")
 
 
 @dataclass
@@ -53,6 +60,7 @@ class Element:
     tag: str
     parent: int
     furniture: bool = False
+    doubtful: bool = False  # partly named like furniture, which it is unless it holds prose
     points: float = 0.0
     own: float = 0.0  # points of the blocks directly in it
     all_own: float = 0.0  # the same of it and all elements in it
@@ -88,14 +96,26 @@ class Page:
         return next((k for k in self.above(n) if self.elements[k].tag in ("article", "main")), None)
 
 
-def _is_furniture(tag: str, rest: str, around: list[str]) -> bool:
+def _is_furniture(tag: str, rest: str, around: list[str]) -> tuple[bool, bool]:
+    """Whether an element is furniture, and whether that is doubtful.
+
+    A name like ``related-posts`` says so; one like ``related-work`` or ``share-price``
+    may be that of a part of the text.
+    """
     if tag in FURNITURE or tag == "header" and not {"article", "main"} & set(around):
-        return True
+        return True, False
     if tag in ("html", "body", "main", "article") or "=" not in rest:
-        return False
+        return False, False
     names = " ".join("".join(m) for m in _NAMES.findall(rest))
-    names = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()
-    return bool(FURNITURE_NAMES.search(names.replace("_", " ")))
+    doubtful = False
+    for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().split():
+        words = [w for w in re.split(r"[^a-z0-9]+", name) if w]
+        other = [w for w in words if not FURNITURE_WORDS.fullmatch(w)]
+        if len(other) < len(words):
+            if all(map(LAYOUT_WORDS.fullmatch, other)):
+                return True, False
+            doubtful = True
+    return False, doubtful
 
 
 def parse(html: str) -> Page:
@@ -132,14 +152,14 @@ def parse(html: str) -> Page:
             around = [page.elements[n].tag for n in open_]
             if not m["end"]:
                 if not m["rest"].endswith("/"):
-                    furniture = page.elements[open_[-1]].furniture or _is_furniture(tag, m["rest"], around)
-                    page.elements.append(Element(tag, open_[-1], furniture))
+                    furniture, doubtful = _is_furniture(tag, m["rest"], around)
+                    page.elements.append(Element(tag, open_[-1], page.elements[open_[-1]].furniture or furniture, doubtful))
                     open_.append(len(page.elements) - 1)
             elif tag in around:
                 del open_[len(around) - 1 - around[::-1].index(tag):]
         elif tag in BLOCKS:
             end_block()
-            if not m["end"] and _is_furniture(tag, m["rest"], []):
+            if not m["end"] and _is_furniture(tag, m["rest"], [])[0]:
                 skipped = tag
     if not skipped:
         pieces.append((html[at:], in_link))
@@ -147,9 +167,8 @@ def parse(html: str) -> Page:
     return page
 
 
-def main_text(html: str | None) -> str:
-    """Blocks of the main text of ``html``, two line breaks between them."""
-    page = parse(html or "")
+def score(page: Page) -> None:
+    """Pass the points and lengths of all text blocks to the elements around them."""
     for n, text, linked in page.blocks:
         points = 1 + text.count(",") + min(3, len(text) / 100)
         own = points * (1 - linked / len(text))
@@ -160,6 +179,22 @@ def main_text(html: str | None) -> str:
             element.linked += linked
             element.all_own += own
             element.points += points / (1, 2)[distance] if distance < 2 else points / (3 * distance)
+
+
+def without_doubtful(page: Page) -> Page:
+    """``page`` without the elements that have a name like furniture and no prose in them."""
+    score(page)
+    gone = {n for n, e in enumerate(page.elements) if e.doubtful and (e.all_own < PROSE or e.is_link_list)}
+    return Page([Element(e.tag, e.parent) for e in page.elements],
+                [block for block in page.blocks if gone.isdisjoint(page.above(block[0]))])
+
+
+def main_text(html: str | None) -> str:
+    """Blocks of the main text of ``html``, two line breaks between them."""
+    page = parse(html or "")
+    if any(e.doubtful for e in page.elements):
+        page = without_doubtful(page)
+    score(page)
     if not page.blocks:
         return ""
     best = max((n for n, e in enumerate(page.elements) if e.chars), key=lambda n: (page.elements[n].score, -n))

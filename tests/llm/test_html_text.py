@@ -42,3 +42,19 @@ def test_sources_of_a_text_stay(container):
     page = (f"<body><div><ul><li><a href=/>Home</a></li></ul></div>"
             f"<{container}><p>{STORY}</p><p>{STORY}</p>{sources}<ul class=share><li><a href=/s>Send</a></li></ul></{container}></body>")
     assert html_text.main_text(page).split("\n\n")[2:] == ["Sources", "First report", "Second report"]
+
+
+@pytest.mark.parametrize("name", ['id="related-work"', 'class="social-policy"', "class=share-price", 'class="wide ad-hoc_group"'])
+def test_parts_of_a_text_stay_whatever_their_name(name):
+    page = f"<body><article><p>{STORY}</p><section {name}><h2>Part</h2><p>Inside. {STORY}</p></section></article></body>"
+    assert [t.split()[0] for t in html_text.main_text(page).split("\n\n")] == ["A", "Part", "Inside."]
+
+
+@pytest.mark.parametrize("name", ["related-posts", "socialLinks", "share_buttons", "site-footer", "comments-area", "cookie-banner",
+                                  "widget widget-2", "related-reading", "share-now"])
+def test_named_furniture_goes(name):
+    furniture = "<a href=/1>One report</a> <a href=/2>Another, longer report</a>"
+    if name in ("comments-area", "cookie-banner"):
+        furniture = f"<p>{STORY}</p>"
+    page = f"<body><article><p>{STORY}</p><div class='{name}'>{furniture}</div><p>End.</p></article></body>"
+    assert [t.split()[0] for t in html_text.main_text(page).split("\n\n")] == ["A", "End."]
