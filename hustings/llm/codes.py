@@ -58,7 +58,8 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_i
                   .select(F.col("code").alias("query"), "s.segment", F.col("s.value").alias("centre"))
                   .withColumn("flip", F.explode(F.from_json(F.lit(str(flips)), "array<long>")))
                   .select("query", "segment", F.col("centre").bitwiseXOR(F.col("flip")).alias("value")))
-        met = (probes.join(index, ["segment", "value"])
+        # Probes are many times what Spark expects of a small table, too many to broadcast.
+        met = (probes.hint("merge").join(index, ["segment", "value"])
                .select("query", "code", "keys", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")))
         if best is not None:
             met = met.unionByName(best.join(open_.select(F.col("code").alias("query")), "query", "left_semi"))

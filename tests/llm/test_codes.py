@@ -21,6 +21,17 @@ def test_nearest_match_brute_force(spark):
     assert codes.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_far_codes_are_found(spark):
+    # Random codes lie about half their bits apart, so the radius grows far.
+    rng = random.Random(6)
+    values = [rng.getrandbits(64) - (1 << 63) for _ in range(150)]
+    table = spark.createDataFrame(list(enumerate(values)), "vec_id long, code long")
+    found = codes.nearest(table, table.where("vec_id < 3"), k=4).collect()
+    for q in range(3):
+        expected = sorted(((values[q] ^ v) % (1 << 64)).bit_count() * 1000 + n for n, v in enumerate(values) if n != q)[:4]
+        assert sorted(r.distance * 1000 + r.neighbour for r in found if r.vec_id == q) == expected
+
+
 def test_longer_vectors_are_refused(spark):
     vectors = spark.range(1).selectExpr("array_repeat(1.0, 64) AS whole", "array_repeat(1.0, 65) AS longer")
     assert vectors.select(codes.sign_code("whole")).first()[0] == -1
