@@ -12,11 +12,21 @@ from pyspark.sql import DataFrame, functions as F
 from hustings.session import new_output_dir
 
 
+# Makes Spark remove a query's shuffle files when it ends, not when its plan is forgotten.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to shared storage and read back, so that later steps do not repeat its work."""
-    path = os.path.join(new_output_dir(df.sparkSession, job), "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = os.path.join(new_output_dir(spark, job), "table")
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def comparison_blocks(df: DataFrame, key: str, order: str, rows: int) -> DataFrame:
