@@ -12,7 +12,7 @@ one making up for the error so far; what is left is about half a small document.
 
 Results for unusual input: null texts have size zero and are taken zero times,
 as is every document of size zero; a null source is a source of its own, the
-last one; repeated rows are separate documents.
+last one; repeated rows are separate documents; a column named ``mix`` is replaced.
 """
 
 from __future__ import annotations
@@ -95,5 +95,5 @@ def mixed(docs: DataFrame, source: str = "source", text: str = "text", weights:
              .groupBy("source", "chunk").applyInPandas(rounded, "row long, copies long"))
     return (rows.alias("d").join(rates.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
             .select("row", "doc", "size", "source_size", "target").join(taken, "row", "left")
-            .select("doc.*", F.struct("size", "source_size", "target",
+            .select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "mix"], F.struct("size", "source_size", "target",
                                       F.coalesce("copies", F.lit(0)).alias("copies")).alias("mix")))

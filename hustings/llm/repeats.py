@@ -14,10 +14,12 @@ as a whole; only where a sample is found in different spans are their passages
 compared, first by the bytes that a few neighbouring passages have in common and then,
 where those occur twice, one by one.
 
-Names have 128 bits, so different passages are in practice never taken as equal.
+Passages are equal if their samples and their 64-bit names are; different ones with the
+same sample are in practice never taken as equal.
 
 Results for unusual input: a null text counts as empty; a text shorter than
-``length`` keeps every byte; a repeated row loses all that is long enough.
+``length`` keeps every byte; a repeated row loses all that is long enough; columns
+with the names of results are replaced.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from hustings.llm.tables import stored
+from hustings.llm.tables import dropped, stored
 
 LENGTH = 400
 # Length of the strings that sample positions are chosen by.
@@ -38,7 +40,8 @@ STEP = 16
 # Passages named at once; longer texts are handled in blocks that overlap.
 BLOCK = 1 << 20
 
-_SPAN = ["n", "sample", "first_a", "first_b", "last_a", "last_b"]
+# What equal spans have in common.
+_SPAN = ["n", "sample", "name_a", "name_b"]
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -61,7 +64,10 @@ def names(data: np.ndarray, length: int, sample: int) -> tuple[np.ndarray, np.nd
 
 
 def spans(data: np.ndarray, length: int, sample: int) -> dict[str, np.ndarray]:
-    """The spans of passages in ``data``: start, number of passages, sample, names of both ends and way to the sample."""
+    """The spans of passages in ``data``: start, number of passages, sample, name and way to the sample.
+
+    All passages of a span hold its sample, so the first and the last one together cover and name it.
+    """
     a, b, short = names(data, length, sample)
     # The position in the low bits makes the leftmost of equal samples the smallest.
     low = np.uint64((1 << 22) - 1)
@@ -72,7 +78,7 @@ def spans(data: np.ndarray, length: int, sample: int) -> dict[str, np.ndarray]:
     start = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
     end = np.append(start[1:], len(a))
     return {"start": start, "n": end - start, "sample": short[least[start].astype(np.int64)],
-            "first_a": a[start], "first_b": b[start], "last_a": a[end - 1], "last_b": b[end - 1],
+            "name_a": _mix(a[start], b[end - 1]), "name_b": _mix(b[start], a[end - 1]),
             "lead": least[start].astype(np.int64) - start}
 
 
@@ -111,8 +117,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
     Every byte goes that lies in a string of ``length`` bytes which also starts
     anywhere else in the column, the same text included.
     """
-    others = [c for c in docs.columns if c != text]
     results = T.StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
+    others = [c for c in docs.columns if c not in (text, *results.names)]
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"),
                               F.struct(F.lit(0).alias("none"), *others).alias("rest")), "repeats")
 
@@ -183,6 +189,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
              .agg(F.collect_list(F.struct("span", "start", "n", "sample")).alias("parts")))
     named = stored(rows.select("row", "text").join(parts, "row").mapInArrow(
         passages, "row long, start long, name long, sample long, span long"), "repeats")
+    dropped(near)
     equal = named.groupBy("name", "sample").count().where("count > 1").select("name", "sample")
     single = named.join(equal, ["name", "sample"]).select(F.struct("row", F.col("span").alias("start")).alias("at"),
                                                  (F.col("start") - F.col("span")).alias("from"))
@@ -194,6 +201,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
                      .alias("part")))
     outer = found.join(distinct.where("copies > 1").select(*_SPAN), _SPAN).select(
         "row", F.struct("start", "n").alias("part"))
-    gone = outer.unionByName(inner).groupBy("row").agg(F.collect_list("part").alias("parts"))
+    gone = stored(outer.unionByName(inner).groupBy("row").agg(F.collect_list("part").alias("parts")), "repeats")
+    dropped(found, distinct, named)
     kept = rows.join(gone, "row", "left").mapInArrow(cut, T.StructType([rows.schema["rest"], *results.fields]))
     return kept.select(*[F.col("rest")[c].alias(c) for c in others], *results.names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from hustings.session import new_output_dir
 
 # Makes Spark remove a query's shuffle files when it ends, not when its plan is forgotten.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders of the tables that this run has written.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -26,7 +29,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def dropped(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` returned, once nothing will be read from them again."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def comparison_blocks(df: DataFrame, key: str, order: str, rows: int) -> DataFrame:
@@ -111,5 +123,6 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("least").alias("b")),
             F.struct("a", F.col("least").alias("b")))).alias("link")).select("link.*")
-        links = stored(small.where("a <> b").distinct(), "components")
+        old, links = links, stored(small.where("a <> b").distinct(), "components")
+        dropped(old, large)
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

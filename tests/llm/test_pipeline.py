@@ -28,3 +28,19 @@ def test_missing_language_is_predicted(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert found == {**{n: lang for n, _, lang in rows[:80]}, 80: "de", 81: "en"}
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    rows = [(n, f"{n} some words of a text", "en", "web", 1, f"k{n}", n, "m", "c") for n in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                       "kept string, n_spans int, mix string, copies string")
+    for stage in (corpus_pipeline.without_repeats, corpus_pipeline.weighted_mix):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert {(r.doc_id, r.text, r.kept, r.n_spans, r.mix, r.copies) for r in found.collect()} <= {(r[0], r[1], *r[5:]) for r in rows}
+
+
+def test_stages_accept_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, "").count() == 0, name
