@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hustings.llm import bpe, language, mixing, repeats, simhash
 from hustings.llm.tables import stored
@@ -29,20 +29,28 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return rows.join(first, "row", "left_semi").select("doc.*")
 
 
+def _set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with neutral names for all columns but those ``used``, and what brings the old names back."""
+    names = {c: c if c in used else f"column {n}" for n, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(f"`{new}`").alias(old) for old, new in names.items()]
+
+
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur more than once; characters cut in half go too."""
     @F.pandas_udf("string")
     def decoded(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: data.decode("utf-8", "ignore"))
 
-    return (repeats.remove_repeats(docs).withColumn("text", decoded("kept"))
+    rows, columns = _set_aside(docs, "text")
+    return (repeats.remove_repeats(rows).withColumn("text", decoded("kept")).select(*columns)
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return (mixing.mixed(docs).where("mix.copies > 0")
-            .withColumn("mix", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix.copies")))).select(*docs.columns))
+    rows, columns = _set_aside(docs, "text", "source")
+    return (mixing.mixed(rows).where("mix.copies > 0")
+            .withColumn("mix", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix.copies")))).select(*columns))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
