@@ -178,6 +178,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
     distinct = stored(found.groupBy(*_SPAN).agg(F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("at"),
                                                  F.min("lead").alias("lead")),
                       "repeats")
+    # Every copy of a span that occurs twice goes whole.
+    outer = stored(found.join(distinct.where("copies > 1").select(*_SPAN), _SPAN).select(
+        "row", F.struct("start", "n").alias("part")), "repeats")
+    dropped(found)
     # One copy of each span whose sample other spans share.
     shared = distinct.groupBy("sample").count().where("count > 1").select("sample")
     parts = (distinct.join(shared, "sample").select("at.row", F.struct("at.start", "n", "sample", "lead").alias("part"))
@@ -199,9 +203,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, sa
              .select("at.row", F.explode("inner").alias("from"), "at.start")
              .select("row", F.struct((F.col("start") + F.col("from")).alias("start"), F.lit(1).cast("long").alias("n"))
                      .alias("part")))
-    outer = found.join(distinct.where("copies > 1").select(*_SPAN), _SPAN).select(
-        "row", F.struct("start", "n").alias("part"))
     gone = stored(outer.unionByName(inner).groupBy("row").agg(F.collect_list("part").alias("parts")), "repeats")
-    dropped(found, distinct, named)
+    dropped(outer, distinct, named)
     kept = rows.join(gone, "row", "left").mapInArrow(cut, T.StructType([rows.schema["rest"], *results.fields]))
     return kept.select(*[F.col("rest")[c].alias(c) for c in others], *results.names)
