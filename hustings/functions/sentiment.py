@@ -84,8 +84,8 @@ def entries(tokens: Column, lex: Lexicon) -> Column:
     return F.transform(tokens, entry)
 
 
-def hit_values(found: Column) -> Column:
-    """``array<bigint>``: the clamped value of each hit among the :func:`entries` of a text.
+def token_values(found: Column) -> Column:
+    """``array<bigint>``: the clamped value of each token's entry, null for tokens that are no hit.
 
     ``found`` should be a column reference (see
     :func:`hustings.operators.sentiment.with_polarity`).  Each entry is zipped
@@ -110,7 +110,12 @@ def hit_values(found: Column) -> Column:
                              F.lit(-HIT_LIMIT).cast("bigint"))
         return F.when(raw.isNotNull(), clamped)
 
-    return F.filter(F.transform(zipped, hit_value), lambda v: v.isNotNull())
+    return F.transform(zipped, hit_value)
+
+
+def hit_values(found: Column) -> Column:
+    """``array<bigint>``: the clamped value of each hit among the :func:`entries` of a text."""
+    return F.filter(token_values(found), lambda v: v.isNotNull())
 
 
 def polarity_of_hits(values: Column) -> Column:

@@ -31,6 +31,9 @@ CLEAN_DROP_PATTERN = r"[^a-zA-Z0-9_']"
 # A run of characters that separate words: not a Unicode letter, number or _.
 WORD_SEPARATOR_PATTERN = r"[^\p{L}\p{N}_]+"
 
+# A link: from its scheme up to the next white space.
+LINK_PATTERN = r"(?i)https?://[^\s\p{Z}]*"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

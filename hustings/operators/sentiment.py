@@ -39,6 +39,16 @@ def with_polarity(posts: DataFrame, lex: S.Lexicon, text_col: str = "tweet") ->
             .withColumn("label", S.label(F.col("polarity"))))
 
 
+def with_hits(posts: DataFrame, lex: S.Lexicon, text_col: str = "tweet") -> DataFrame:
+    """Add ``hits``: the word and value of each lexicon hit in the text, in order."""
+    tokens = posts.withColumn("_tokens", text.clean_tokens(text.clean_text(F.col(text_col))))
+    valued = (tokens.withColumn("_found", S.entries(F.col("_tokens"), lex))
+              .withColumn("_values", S.token_values(F.col("_found"))))
+    words = F.arrays_zip(F.col("_tokens").alias("word"), F.col("_values").alias("value"))
+    return (valued.withColumn("hits", F.filter(words, lambda h: h["value"].isNotNull()))
+            .drop("_tokens", "_found", "_values"))
+
+
 def with_label(posts: DataFrame, lex: S.Lexicon, text_col: str = "tweet") -> DataFrame:
     """Add only ``label`` (the polarity is computed and dropped)."""
     return with_polarity(posts, lex, text_col).drop("polarity")

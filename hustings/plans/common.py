@@ -67,16 +67,18 @@ def latest_with_parties(posts: DataFrame, parties: list[Party], columns: list[st
 
 
 def judged_posts(inp: Inputs, parties: list[Party], columns: list[str],
-                 topics: tuple[str, ...] = ()) -> DataFrame:
+                 topics: tuple[str, ...] = (), derived: dict[str, Column] | None = None) -> DataFrame:
     """One row per post id: ``columns``, ``label`` and ``topics`` of its latest row, and ``party_mask``.
 
-    Texts are labelled and searched where they are read, so no text is shuffled.
+    ``derived`` adds what else is worked out from a row.  Texts are labelled and searched
+    where they are read, so no text is shuffled.
     """
+    derived = derived or {}
     posts = inp.posts().select("id", *sorted({*columns, "tweet", "collected_at", "source_file"}))
     found = F.array(*[F.when(text.mentions_any(F.col("_text"), [t]), F.lit(t)) for t in topics])
     rows = (S.with_label(posts, inp.lexicon()).withColumn("_text", text.match_text(F.col("tweet")))
-            .withColumn("topics", F.array_compact(found.cast("array<string>"))))
-    return latest_with_parties(rows, parties, [*columns, "label", "topics"])
+            .withColumn("topics", F.array_compact(found.cast("array<string>"))).withColumns(derived))
+    return latest_with_parties(rows, parties, [*columns, *derived, "label", "topics"])
 
 
 def explode_parties(df: DataFrame, parties: list[Party]) -> DataFrame:

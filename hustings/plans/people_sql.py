@@ -39,6 +39,42 @@ moves AS (
 SELECT *, n_users / sum(n_users) OVER (PARTITION BY from_party) AS share FROM moves
 """
 
+COPIED_SENTIMENT_SHARE_SQL = _JUDGED + f""",
+keyed AS (
+  SELECT id, user_id, label, {_match("regexp_replace(tweet, 'https?://[^[:space:]]*', '', 'gi')")} AS txt FROM judged
+),
+shared AS (SELECT txt FROM keyed WHERE trim(txt) <> '' GROUP BY txt HAVING count(DISTINCT user_id) > 1)
+SELECT n.party, k.label, count(*) AS n, count(s.txt) AS n_copied, count(DISTINCT s.txt) AS n_texts,
+       count(DISTINCT k.user_id) FILTER (s.txt IS NOT NULL) AS n_users
+FROM keyed k JOIN named n USING (id) LEFT JOIN shared s ON s.txt = k.txt
+GROUP BY ALL
+"""
+
+SENTIMENT_DRIVERS_SQL = _JUDGED.replace("SELECT t.rid,", "SELECT t.rid, t.tok,", 1) + """,
+about AS (
+  SELECT j.rid, n.party, date_trunc('month', make_timestamp(j.created_at * 1000))::DATE AS month
+  FROM judged j JOIN named n USING (id)
+),
+months AS (SELECT party, month, count(*) AS n FROM about GROUP BY ALL),
+given AS (
+  SELECT a.party, a.month, h.tok AS word, sum(h.v / (1000000.0 * s.h)) / any_value(m.n) AS v
+  FROM about a JOIN hits h USING (rid) JOIN scored s USING (rid) JOIN months m ON m.party = a.party AND m.month = a.month
+  GROUP BY ALL
+),
+both_months AS (
+  SELECT a.party, a.month, b.month AS earlier
+  FROM months a JOIN months b ON a.party = b.party AND b.month = a.month - INTERVAL 1 MONTH
+),
+words AS (
+  SELECT DISTINCT b.party, b.month, b.earlier, g.word
+  FROM both_months b JOIN given g ON g.party = b.party AND g.month IN (b.month, b.earlier)
+)
+SELECT w.party, w.month, w.word, coalesce(e.v, 0) AS before, coalesce(l.v, 0) AS after,
+       coalesce(l.v, 0) - coalesce(e.v, 0) AS change
+FROM words w LEFT JOIN given e ON e.party = w.party AND e.month = w.earlier AND e.word = w.word
+LEFT JOIN given l ON l.party = w.party AND l.month = w.month AND l.word = w.word
+"""
+
 MARKET_SHIFT_SENTIMENT_SQL = _JUDGED + f""",
 topics(topic, indicator) AS (
   VALUES ('housing', 'housing_price_index'), ('tax', 'tax_refund_rate'), ('insurance', 'insurance_rate')
