@@ -76,14 +76,17 @@ def approx_likes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_post_sample(spark: SparkSession, data_dir: str, k: int = SAMPLE_PER_FILE,
                            seed: int = SAMPLE_SEED) -> DataFrame:
-    """Up to ``k`` distinct rows per collection file, uniformly at random, repeatable."""
+    """Up to ``k`` distinct rows per collection file, uniformly at random, repeatable.
+
+    Only keys are shuffled to choose the rows; the few chosen ones are then read whole.
+    """
     posts = Inputs(spark, data_dir).posts()
     key = ["source_file", "id", "collected_at"]
-    distinct = posts.dropDuplicates(key)
+    distinct = posts.select(key).distinct()
     w = Window.partitionBy("source_file").orderBy(
         F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), "id", "collected_at")
-    return (distinct.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= k).drop("_rank")
+    chosen = distinct.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+    return (posts.join(chosen, key).dropDuplicates(key)
             .select(*[f.name for f in schemas.POSTS.fields]))
 
 

@@ -3,7 +3,7 @@
 The training sets are aggregates -- one example per riding and party, or per
 province, party and month -- so they are small whatever the post volume; the
 heavy work is the aggregation that builds them, which runs as ordinary
-DataFrame jobs.
+DataFrame jobs.  They are stored first, so that training does not score the posts again.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hustings.plans.analysis import sentiment_shift_by_month
 from hustings.plans.common import Inputs
 from hustings.plans.votes import sentiment_vote_pairs
+from hustings.session import shared_dir
 from hustings.sources import tables
 
 HOLDOUT_SEED = 20191021
@@ -47,7 +48,8 @@ def vote_share_model(spark: SparkSession, data_dir: str, seed: int = HOLDOUT_SEE
     the ridings not held out; predictions are clipped to [0, 1].
     """
     parties = Inputs(spark, data_dir).parties()
-    examples = sentiment_vote_pairs(spark, data_dir)
+    shared_dir(spark)
+    examples = sentiment_vote_pairs(spark, data_dir).checkpoint()
     examples = examples.join(_holdout_ridings(examples, seed, fraction), "riding")
     party_cols = [f"_is_{p.party_ord}" for p in parties]
     for p, c in zip(parties, party_cols):
@@ -73,10 +75,13 @@ def sentiment_change_forecast(spark: SparkSession, data_dir: str,
     month; the features are each indicator's change over the previous month
     (mean of restated values), plus the party.  The latest ``holdout_fraction``
     of the months (at least one, leaving at least one for training) is held out
-    and forecast by a linear model trained on the earlier months.
+    and forecast by a linear model trained on the earlier months.  Months after the last
+    one with posts are forecast too, as far as the indicators reach; their actual shift is null.
     """
     parties = Inputs(spark, data_dir).parties()
-    shifts = sentiment_shift_by_month(spark, data_dir).where(F.col("pos_shift").isNotNull())
+    shared_dir(spark)
+    shifts = (sentiment_shift_by_month(spark, data_dir).where(F.col("pos_shift").isNotNull())
+              .select("province", "party", "month", "pos_shift").checkpoint())
     market = (tables.market_indicators(spark, data_dir).where(F.col("value").isNotNull())
               .groupBy("province", "month", "indicator").agg(F.avg("value").alias("v")))
     w = Window.partitionBy("province", "indicator").orderBy("month")
@@ -86,19 +91,22 @@ def sentiment_change_forecast(spark: SparkSession, data_dir: str,
     indicators = [c for c in changes.columns if c not in ("province", "month")]
     # The market change of the month before predicts the sentiment shift.
     lagged = changes.withColumn("month", F.add_months(F.col("month"), 1))
-    data = shifts.join(lagged, ["province", "month"])
+    known = shifts.join(lagged, ["province", "month"])
+    # One row per month: a bounded list (the months of the campaign).
+    months = sorted(r[0] for r in known.select("month").distinct().collect())
+    ahead = (shifts.select("province", "party").distinct().withColumn("pos_shift", F.lit(None).cast("double"))
+             .join(lagged.where(F.col("month") > F.lit(months[-1] if months else None)), "province"))
+    data = known.unionByName(ahead)
     for c in indicators:
         data = data.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
     party_cols = [f"_is_{p.party_ord}" for p in parties]
     for p, c in zip(parties, party_cols):
         data = data.withColumn(c, (F.col("party") == p.party).cast("double"))
-    # One row per month: a bounded list (the months of the campaign).
-    months = sorted(r[0] for r in data.select("month").distinct().collect())
     n_held = min(max(1, int(len(months) * holdout_fraction)), len(months) - 1)
     if n_held > 0:
         data = data.withColumn("held_out", F.col("month") >= F.lit(months[-n_held]))
     else:
-        data = data.withColumn("held_out", F.lit(False))
+        data = data.withColumn("held_out", F.col("pos_shift").isNull())
     model = Pipeline(stages=[
         VectorAssembler(inputCols=[*indicators, *party_cols], outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="pos_shift", predictionCol="_pred",

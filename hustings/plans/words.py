@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.functions import text
 from hustings.functions.hashtags import parse_hashtags
 from hustings.operators import sentiment as S
 from hustings.operators import words as W
 from hustings.plans.common import Inputs, explode_parties, latest_per_id, latest_with_parties
-from hustings.plans.sentiment import province_cell_counts
-from hustings.session import new_output_dir
+from hustings.session import new_output_dir, shared_dir
 from hustings.sources import collections as C
 from hustings.sources import sinks, tables
 
@@ -68,19 +68,20 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_positive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each province's positive leader, the ``k`` most frequent words of its positive posts."""
     inp = Inputs(spark, data_dir)
-    parties = inp.parties()
-    counts = province_cell_counts(spark, data_dir, C.MAP_PROVINCES)
-    leaders = (S.positive_leader(counts, "province").where(F.col("pos") > 0)
-               .select("province", "party"))
-    # Leaders are one row per province at most: a bounded broadcast.
-    cells = C.province_cells(spark, C.MAP_PROVINCES, parties).join(
-        F.broadcast(leaders.withColumnRenamed("province", "region")), ["region", "party"],
-        "left_semi")
+    cells = C.province_cells(spark, C.MAP_PROVINCES, inp.parties())
     rows = C.cell_rows(inp.posts().select("source_file", "tweet"), cells, broadcast_cells=True)
     labelled = S.with_label(rows, inp.lexicon())
-    wc = W.word_counts(labelled, ["region", "party"], only=F.col("label") == "pos")
-    return (W.top_k(wc, ["region", "party"], k)
-            .select(F.col("region").alias("province"), "party", "rank", "word", "n"))
+    # Inside the explode, the condition does not repeat the scoring (see word_counts).
+    words = F.posexplode(F.when(F.col("label") == "pos", text.word_tokens(F.col("tweet"))))
+    cell = [F.col("region").alias("province"), "party", "party_ord"]
+    # A post is counted at its first word, so one pass over the posts gives leaders and words.
+    shared_dir(spark)
+    counts = (labelled.select(*cell, words.alias("_place", "word")).groupBy("province", "party", "party_ord", "word")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_place") == 0).alias("_posts")).checkpoint())
+    leaders = S.positive_leader(counts.groupBy("province", "party", "party_ord").agg(F.sum("_posts").alias("pos")), "province")
+    # Leaders are one row per province at most: a bounded broadcast.
+    led = counts.join(F.broadcast(leaders.select("province", "party")), ["province", "party"], "left_semi")
+    return W.top_k(led, ["province", "party"], k).select("province", "party", "rank", "word", "n")
 
 
 def party_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

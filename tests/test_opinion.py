@@ -13,8 +13,8 @@ import pytest
 
 from hustings import schemas
 from hustings.operators import geometry, ranking
-from hustings.plans import certainty, issues, market, people, people_sql
-from tests.test_people import post, rows, write
+from hustings.plans import candidates, certainty, issues, market, models, people, people_sql
+from tests.test_people import PARTIES, post, rows, write
 from tests.test_queries import TABLES
 
 
@@ -134,3 +134,28 @@ def test_fit_matches_correlations():
     y = x @ [1, -2, 0.5] + rng.normal(size=40)
     r = np.corrcoef(np.column_stack([x, y]).T)
     assert market.explained(y, x) == pytest.approx(1 - np.linalg.det(r) / np.linalg.det(r[:3, :3]))
+
+
+def test_forecast_reaches_past_the_last_posts(spark, write):
+    # Invented: six months of posts in one province, and indicators up to the last of them.
+    party = PARTIES[2]
+    files = {"file": f"Ontario_{party[3]}.csv"}
+    posts = [post(100 * m + k, "good" if k < (m * 5) % 7 else "so", at=int(datetime(2019, m, 2).timestamp() * 1000), **files)
+             for m in range(1, 7) for k in range(8)]
+    figures = [("Ontario", date(2019, m, 1), "tax_refund_rate", float(m * m % 5)) for m in range(1, 7)]
+    found = {r.month: r for r in models.sentiment_change_forecast(
+        spark, write(posts=posts, market_indicators=figures)).collect()}
+    assert sorted(found) == [date(2019, m, 1) for m in range(3, 8)]
+    ahead = found[date(2019, 7, 1)]
+    assert ahead.actual_shift is None and ahead.predicted_shift is not None and ahead.held_out
+    assert not found[date(2019, 3, 1)].held_out and found[date(2019, 6, 1)].held_out
+
+
+def test_leaders_are_judged_by_distinct_posts(spark, write):
+    # Made-up posts; "Ravelle" is a leader's name among the party's terms.
+    parties = [(*PARTIES[0][:4], ["liberal", "ravelle"]), *PARTIES[1:]]
+    folder = write(posts=[post(1, "good Ravelle"), post(1, "good Ravelle", file="b.csv"), post(2, "bad @ravelle!"), post(3, "ravelles")],
+                   vote_tallies=[])
+    table = os.path.join(folder, "parties.parquet")
+    spark.createDataFrame(parties, schemas.PARTIES).write.mode("overwrite").parquet(table)
+    assert rows(candidates.candidate_sentiment(spark, folder)) == [("ravelle", "Liberal", 2, 1, 1, 0, 0.5)]
