@@ -7,9 +7,7 @@ processes whatever has arrived, in as many micro-batches as the source
 limits allow, and stops.  Started again with the same checkpoint it resumes
 where it stopped, so nothing is lost or counted twice.
 
-* Ingest writes through the Parquet file sink, whose commit log makes each
-  batch's output visible exactly once.
-* Aggregating jobs write through ``foreachBatch`` into a folder named after
+* Jobs write through ``foreachBatch`` into a folder named after
   the batch id, so a replayed batch rewrites the same files instead of adding
   to them; readers sum (or take the latest of) the batch folders.
 * Files may arrive in any order.  Stream state is bounded by a watermark on the time
@@ -107,14 +105,22 @@ def _batch_folder(out: str, batch_id: int) -> str:
 def run_ingest(spark: SparkSession, source: str, parties: list[Party], table_path: str,
                quarantine_path: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
-    """Validate, deduplicate and append posts to a table partitioned by region and party."""
+    """Validate, deduplicate and append posts to a table partitioned by region and party.
+
+    Copies within a micro-batch are merged as it is written; :func:`read_ingested` merges
+    those of different micro-batches, so the stream keeps no posts in its state.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        clean = I.typed_posts(batch.dropDuplicates(I.RECORD_KEY), parties)
+        # Without it, every task would write a small file for each region and party.
+        (clean.hint("rebalance", "region", "party").write.mode("overwrite")
+         .partitionBy("region", "party").parquet(_batch_folder(table_path, batch_id)))
+
     checked = I.with_reason(post_stream(spark, source, max_files_per_trigger))
-    good = (with_arrival(checked.where(F.col("reason").isNull()).drop("reason"))
-            .dropDuplicatesWithinWatermark(I.RECORD_KEY))
-    clean = I.typed_posts(good, parties)
-    q_good = (clean.writeStream.format("parquet").partitionBy("region", "party")
+    good = checked.where(F.col("reason").isNull()).drop("reason")
+    q_good = (good.writeStream.foreachBatch(append)
               .option("checkpointLocation", os.path.join(checkpoint, "clean"))
-              .outputMode("append").trigger(availableNow=True).start(table_path))
+              .outputMode("append").trigger(availableNow=True).start())
     q_bad = (checked.where(F.col("reason").isNotNull()).writeStream.format("parquet")
              .option("checkpointLocation", os.path.join(checkpoint, "quarantine"))
              .outputMode("append").trigger(availableNow=True).start(quarantine_path))

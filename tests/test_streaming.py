@@ -51,6 +51,10 @@ def test_ingest_and_word_count_resume(spark, small_dir, scratch):
     batch = batch_ingest.ingest(spark, tables.posts(spark, small_dir), parties,
                                 os.path.join(scratch, "b1"), os.path.join(scratch, "b2"))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+    # The stream keeps no posts in its state, and a micro-batch has one file for each region and party.
+    assert not os.path.exists(os.path.join(out["ck1"], "clean", "state"))
+    for folder, _, files in os.walk(out["clean"]):
+        assert sum(f.endswith(".parquet") for f in files) <= 1, folder
     words = {r.word: r.n for r in J.read_word_count(spark, out["words"]).collect()}
     exact = {r.word: r.n for r in W.word_counts(tables.posts(spark, small_dir)).collect()}
     assert words == exact
