@@ -76,20 +76,23 @@ def match_tokens(text_col: str = "tweet"):
 
 
 def mention_pairs(posts: DataFrame, dictionary: DataFrame, max_words: int,
-                  id_col: str = "id", text_col: str = "tweet") -> DataFrame:
+                  id_col: str = "id", text_col: str = "tweet", keep: Iterable[str] = ()) -> DataFrame:
     """``id, key`` for every dictionary phrase a post mentions, by the search rule.
 
+    ``keep`` names further columns of the post to return, so that no join has to fetch them.
+
     ``dictionary(key, phrase)`` holds phrases in search form (lower-case words
     joined by single spaces).  Each post is cut into its word runs of 1 to
-    ``max_words`` words and equi-joined with the phrases, so a dictionary of
-    any size is matched without comparing every post with every phrase; AQE
-    broadcasts the dictionary when its measured size is small.
+    ``max_words`` words and equi-joined with the phrases, without comparing every
+    post with every phrase.  The dictionary is broadcast and must fit in memory;
+    left to choose, Spark may broadcast the far more numerous word runs.
     """
-    toks = posts.select(id_col, match_tokens(text_col).alias("_t"))
+    kept = [id_col, *keep]
+    toks = posts.select(*kept, match_tokens(text_col).alias("_t"))
     grams = F.array_distinct(F.flatten(F.array(*[text.ngrams(F.col("_t"), n)
                                                   for n in range(1, max_words + 1)])))
-    exploded = toks.select(id_col, F.explode(grams).alias("phrase"))
-    return exploded.join(dictionary, "phrase").select(id_col, "key").distinct()
+    exploded = toks.select(*kept, F.explode(grams).alias("phrase"))
+    return exploded.join(F.broadcast(dictionary), "phrase").select(*kept, "key").distinct()
 
 
 def local_mentions(posts: DataFrame, dictionary: DataFrame, area: str, keys: list[str],

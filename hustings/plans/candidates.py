@@ -73,10 +73,9 @@ def candidate_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     max_words = dictionary.agg(F.max(F.size(F.split("phrase", " ")))).first()[0] or 1
     posts = inp.posts().select("id", "tweet", "collected_at", "source_file")
     latest = S.with_label(latest_per_id(posts, ["id", "tweet"]), inp.lexicon())
-    pairs = mention_pairs(latest, dictionary.select("key", "phrase").distinct(), max_words)
+    pairs = mention_pairs(latest, dictionary.select("key", "phrase").distinct(), max_words, keep=["label"])
     who = dictionary.select("key", "party", "name").distinct()
-    counted = S.label_counts(pairs.join(latest.select("id", "label"), "id").join(who, "key"),
-                             ["name", "party"])
+    counted = S.label_counts(pairs.join(F.broadcast(who), "key"), ["name", "party"])
     return counted.select(F.col("name").alias("candidate"), "party", "n", "pos", "neg", "neut",
                           S.share(F.col("pos"), F.col("n")).alias("pos_share"))
 

@@ -114,3 +114,21 @@ def test_mention_pairs_equal_search_rule(spark):
                 want.add((pid, key))
     assert got == want
     assert got == {(1, "kiranashdown"), (2, "kiranashdown"), (5, "ravelle"), (5, "dunmore")}
+
+
+def test_mention_pairs_keep_columns_of_the_post(spark):
+    from hustings.operators.search import mention_pairs
+    posts = spark.createDataFrame([(1, "Ada Example spoke", "pos")], "id long, tweet string, label string")
+    names = spark.createDataFrame([("ada", "ada example")], "key string, phrase string")
+    assert [tuple(r) for r in mention_pairs(posts, names, 2, keep=["label"]).collect()] == [(1, "pos", "ada")]
+
+
+def test_mention_pairs_broadcast_names_not_posts(spark):
+    from hustings.operators.search import mention_pairs
+    # Spark takes a range for small and local rows of unknown size for large.
+    posts = spark.range(1).selectExpr("id", "'Ada Example spoke' AS tweet")
+    names = spark.createDataFrame([("ada", "ada example")], "key string, phrase string")
+    found = mention_pairs(posts, names, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert [tuple(r) for r in found.collect()] == [(0, "ada")]
