@@ -55,6 +55,8 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_BUCKETS = 64
 # A bucket with more rows than this is split when it is next rewritten.
 BUCKET_ROWS = 2_000_000
+# About as many rows of a bucket go to one task.
+TASK_ROWS = 500_000
 _MANIFEST_SCHEMA = "version long, n_buckets int, bucket int, n_rows long, split boolean"
 
 
@@ -114,38 +116,54 @@ def read_master(spark: SparkSession, master_path: str) -> DataFrame:
     return _read_buckets(spark, master_path, current_buckets(spark, master_path))
 
 
+def _news(spark: SparkSession, master_path: str, buckets: list[Bucket], rows: DataFrame) -> DataFrame:
+    """Keys of ``rows`` that the master lacks or has an earlier version of; no other column is read."""
+    if not buckets:
+        return rows.select(*UPSERT_KEY)
+    batch = rows.groupBy(*UPSERT_KEY).agg(F.max("collected_at").alias("_new"))
+    old = _read_buckets(spark, master_path, buckets).select(*[F.col(k).alias(f"_{k}") for k in UPSERT_KEY],
+                                                            F.col("collected_at").alias("_old"), F.lit(True).alias("_known"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in UPSERT_KEY]
+    return (batch.join(old, same, "left").where(F.col("_known").isNull() | (F.col("_new") > F.col("_old")))
+            .select(*UPSERT_KEY))
+
+
 def upsert(spark: SparkSession, master_path: str, batch: DataFrame,
            n_buckets: int = UPSERT_BUCKETS, most_rows: int = BUCKET_ROWS) -> DataFrame:
     """Merge ``batch`` into the master: per key, the row with the greatest ``collected_at``.
 
-    Keys are hashed into buckets, ``n_buckets`` in a new master.  Only the buckets the
-    batch touches are read, merged and written as a new version; those with over
+    Keys are hashed into buckets, ``n_buckets`` in a new master.  Only the buckets that the
+    batch brings news for are read, merged and written as a new version; those with over
     ``most_rows`` rows are split as they are written, so a growing master does not make
     merges slower.  A manifest records the new buckets after the write succeeds, all
     at once, so a merge that dies half-way leaves the previous ones current.
-    Re-applying a batch yields the same rows, and an older version never replaces a
-    newer one.
+    Re-applying a batch writes nothing, and an older version never replaces a newer one.
     """
     cols = schemas.POSTS.names
     rows = batch.select(*cols)
     before = current_buckets(spark, master_path)
     buckets = before or [Bucket(n_buckets, b) for b in range(n_buckets)]
-    found = {tuple(r.b) for r in rows.select(_bucket_of(buckets).alias("b")).distinct().collect()}
+    found = {tuple(r.b): r.n for r in _news(spark, master_path, before, rows)
+             .groupBy(_bucket_of(buckets).alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()}
     touched = [b for b in buckets if b[:2] in found] if before else buckets
     if not touched:
         return read_master(spark, master_path)
     parts = {b: b.parts(most_rows) for b in touched}
     new = [part for some in parts.values() for part in some]
 
+    # One shuffle brings the rows of a key together and the rows of a bucket to few tasks.
+    place = ["n_buckets", "bucket", "_share"]
+    most = max((b.n_rows + found.get(b[:2], 0)) // len(some) for b, some in parts.items())
+    share = F.pmod(F.xxhash64(*UPSERT_KEY, F.lit("share")), F.lit(most // TASK_ROWS + 1))
     payload = F.struct(*[F.col(c) for c in cols])
     merged = (_read_buckets(spark, master_path, touched).unionByName(rows)
-              .groupBy(*UPSERT_KEY).agg(F.max_by(payload, F.col("collected_at")).alias("r"))
-              .select("r.*").withColumn("_b", _bucket_of(new)).select(*cols, "_b.*"))
+              .withColumn("_b", _bucket_of(new)).where(F.col("_b").isNotNull())
+              .select(*cols, "_b.*", share.alias("_share")).repartition(*place)
+              .groupBy(*place, *UPSERT_KEY).agg(F.max_by(payload, F.col("collected_at")).alias("r"))
+              .select("r.*", "n_buckets", "bucket"))
     version = max((b.version for b in buckets), default=0) + 1
-    # A task then writes few buckets; AQE splits a large bucket over several tasks.
     folder = os.path.join(master_path, f"v={version:08d}")
-    (merged.hint("rebalance", "n_buckets", "bucket").write.mode("overwrite")
-     .partitionBy("n_buckets", "bucket").parquet(folder))
+    merged.write.mode("overwrite").partitionBy("n_buckets", "bucket").parquet(folder)
     sizes = {tuple(r)[:2]: r[2] for r in spark.read.schema(merged.schema).parquet(folder)
              .groupBy("n_buckets", "bucket").count().collect()}
     log = [(version, *b[:2], sizes.get(b[:2], 0), False) for b in new]

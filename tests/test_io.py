@@ -157,3 +157,12 @@ def test_growing_buckets_split_without_losing_rows(spark, scratch, monkeypatch):
             merge(range(600), 4)
     assert {r.id: r.likes_count for r in ingest.read_master(spark, master).collect()} == stored
     merge(range(550), 5)
+
+
+def test_applying_a_batch_again_writes_nothing(spark, scratch):
+    master = os.path.join(scratch, "again")
+    batch = _posts(spark, [("f", i, "2019-10-01 00:00:00", 1) for i in range(20)])
+    ingest.upsert(spark, master, batch, n_buckets=4)
+    before = sorted(ingest.current_buckets(spark, master))
+    result = ingest.upsert(spark, master, batch)
+    assert sorted(ingest.current_buckets(spark, master)) == before and result.count() == 20
