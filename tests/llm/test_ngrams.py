@@ -1,6 +1,7 @@
 """Probabilities of the n-gram model."""
 
 import math
+import pathlib
 
 import numpy as np
 import pytest
@@ -47,3 +48,21 @@ def test_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = ngrams.trained(docs.limit(0))
     assert ngrams.scored(docs, model).first().score == 0 and ngrams.scored(docs.limit(0), model).count() == 0
+
+
+def test_model_in_parts_is_small_and_complete(spark):
+    # Made-up texts: random numbers as words, enough for several parts.
+    rng = np.random.default_rng(1)
+    texts = [" ".join(map(str, row)) for row in rng.integers(0, 1000, (1000, 300))]
+    model = ngrams.trained(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert model.parts > 1
+    following = np.array([ngrams.tokens(str(n))[0] for n in range(1000)] + [ngrams.tokens("unseen")[0], ngrams.END])
+    for a, b in [texts[0].split()[:2], texts[9].split()[-2:], ["7", "unseen"]]:
+        grams = [np.full(len(following), ngrams.tokens(w)[0]) for w in (a, b)] + [following]
+        assert (10 ** model.score(grams)[0]).sum() == pytest.approx(1)
+    assert sum(f.stat().st_size for f in pathlib.Path(model.folder).iterdir()) < 32 * model.words
+
+
+def test_words_have_one_hash_wherever_they_stand():
+    words = ["a", "abcdefgh", "abcdefghi", "é" * 20, "x" * 64, "x" * 65, "y" * 500]
+    assert ngrams.tokens("  ".join(words)).tolist() == [ngrams.tokens(w)[0] for w in words] + [ngrams.END]
