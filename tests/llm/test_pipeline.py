@@ -1,5 +1,7 @@
 """The stages together on a small collection."""
 
+from pathlib import Path
+
 import corpus_pipeline
 
 
@@ -44,3 +46,18 @@ def test_stages_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").count() == 0, name
+
+
+def test_near_duplicates_leave_no_copy_of_the_documents(spark):
+    # Made-up texts; one row comes twice, and ids repeat.
+    rows = [(n // 2, f"{n * 7919} " + " ".join(str(n * k) for k in range(3, 400)), None) for n in range(40)]
+    docs = spark.createDataFrame([*rows, rows[3], (99, rows[5][1], "en")], "doc_id long, text string, lang string")
+    folder = f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/outputs"
+
+    def size():
+        return sum(p.stat().st_size for p in Path(folder).rglob("*.parquet"))
+
+    before = size()
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert sorted(kept.collect(), key=str) == sorted(docs.limit(40).collect(), key=str)
+    assert size() - before < sum(len(r[1]) for r in rows) / 4
