@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.operators.parties import Party
@@ -85,6 +86,22 @@ def test_collection_files_are_written_and_read_back(spark, scratch):
     assert collected_posts(spark, folder, parties, ridings).where("tweet = ''").isEmpty()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_are_read_in_parts(spark, scratch, line_end):
+    # Invented texts: line breaks and quotes wherever a part may begin, and one text longer than several parts.
+    texts = ['a "b"\nc', "x\n\n" * 60, '""', "plain", "\r\n,", "é👍\n"] * 5
+    with open(os.path.join(scratch, "Ontario_NDP.csv"), "w", newline="", encoding="utf-8") as fh:
+        w = csv.writer(fh, lineterminator=line_end)
+        w.writerow(schemas.POST_RECORD_COLUMNS)
+        w.writerows(_record(n, t) for n, t in enumerate(texts))
+    cells = C.province_cells(spark, ["Ontario"], PARTIES)
+    for size in (64, 1000, 1 << 20):
+        found = files.scan_collection_files(spark, scratch, cells, part_bytes=size)
+        assert sorted((r.id, r.tweet) for r in found.collect()) == list(enumerate(texts))
+    found = files.scan_collection_files(spark, scratch, cells, part_bytes=1000).groupBy(F.spark_partition_id()).count()
+    assert found.count() > 1
+
+
 def test_names_outside_the_folder_are_refused(spark, scratch):
     row = (1, *[None] * 18, "../Ontario_NDP.csv", None)
     with pytest.raises(Exception, match="not a file name"):
