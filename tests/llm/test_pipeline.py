@@ -1,7 +1,12 @@
 """The stages together on a small collection."""
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -61,3 +66,22 @@ def test_near_duplicates_leave_no_copy_of_the_documents(spark):
     kept = corpus_pipeline.one_of_each(spark, docs, "")
     assert sorted(kept.collect(), key=str) == sorted(docs.limit(40).collect(), key=str)
     assert size() - before < sum(len(r[1]) for r in rows) / 4
+
+
+def test_a_step_keeps_one_python_process_per_task(spark):
+    # Made-up texts.  Each Python node in a row of nodes holds a process, and its memory, of its own.
+    docs = spark.createDataFrame([(n, f"the cat number {n} went home é", "en" if n else None) for n in range(20)],
+                                 "doc_id long, text string, lang string").withColumn("n_chars", F.length("text").cast("long"))
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.without_repeats):
+        with redirect_stdout(StringIO()) as plan:
+            stage(spark, docs, "").explain()
+        assert len(re.findall("EvalPython|MapInArrow", plan.getvalue())) == 1, stage.__name__
+
+
+def test_characters_cut_in_half_go_with_the_repeat(spark):
+    # Made-up texts: 401 bytes occur twice, and the second byte of two different characters is the same.
+    shared = "".join(chr(0x4e00 + n) for n in range(140))
+    rows = [(1, "a é" + shared, "en"), (2, "b ĩ" + shared, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("n_chars", F.lit(0).cast("long"))
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert found == {1: ("a ", 2), 2: ("b ", 2)}
