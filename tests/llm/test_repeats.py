@@ -39,3 +39,22 @@ def test_repeats_match_brute_force(spark, monkeypatch, block):
 
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_few_passages_are_compared_one_by_one(spark, monkeypatch):
+    rng = random.Random(3)
+    made_up = lambda size: "".join(rng.choice("abcdefgh ") for _ in range(size))
+    shared = made_up(700)
+    texts = [made_up(900) + shared + made_up(900) for _ in range(3)]
+    sizes = []
+
+    def counted(df, job, stored=repeats.stored):
+        table = stored(df, job)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeats, "stored", counted)
+    found = repeats.remove_repeats(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(slow(texts, repeats.LENGTH))
+    # The texts share 301 passages each, but only those at the ends of the shared part need a look of their own.
+    assert max(sizes) < 301
