@@ -26,8 +26,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters kept by the scoring normalisation.
-CLEAN_DROP_PATTERN = r"[^a-zA-Z0-9_']"
+# What the scoring normalisation turns into a space; a space is one already.  Java tests \w, the
+# ASCII letters, digits and _, in one step, not range by range.
+CLEAN_DROP_PATTERN = r"[^\w' ]"
 # A run of characters that separate words: not a Unicode letter, number or _.
 WORD_SEPARATOR_PATTERN = r"[^\p{L}\p{N}_]+"
 

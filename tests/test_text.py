@@ -132,3 +132,13 @@ def test_mention_pairs_broadcast_names_not_posts(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BuildRight" in plan and "BuildLeft" not in plan
     assert [tuple(r) for r in found.collect()] == [(0, "ada")]
+
+
+def test_cleaning_replaces_only_what_is_no_space(spark):
+    # Every character of a few alphabets between two letters, and made-up odd texts.
+    odd = [f"a{chr(c)}b" for c in range(1, 0x250)] + ["aKb", "😀 x", "  two", "", None, "it's a_b 9"]
+    kept = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_'"
+    df = spark.createDataFrame([(n, t) for n, t in enumerate(odd)], "n int, t string")
+    found = [r[0] for r in df.orderBy("n").select(text.clean_text("t")).collect()]
+    assert found == ["".join(c if c in kept else " " for c in t or "").removeprefix(" ") for t in odd]
+    assert spark.range(1).select(F.regexp_count(F.lit("plain words only"), F.lit(text.CLEAN_DROP_PATTERN))).first()[0] == 0
